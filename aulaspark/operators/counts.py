@@ -15,9 +15,10 @@ def distinct_count(df: DataFrame, keys: Sequence[str], id_col: str, name: str) -
     return df.groupBy(*keys).agg(F.count_distinct(id_col).alias(name))
 
 
-def category_counts(df: DataFrame, keys: Sequence[str], id_col: str,
+def category_counts(df: DataFrame, keys: Sequence[str], id_col: str | None,
                     categories: Mapping[str, Column], name: str = "n_victims") -> DataFrame:
-    """Distinct ``id_col`` per key group, category and level, in long form.
+    """Distinct ``id_col`` per key group, category and level, in long form
+    (rows, when ``id_col`` is None).
 
     Each row is unpivoted into one (category, level) row per category and all
     categories are counted in one aggregate and one shuffle.  A null level is
@@ -29,6 +30,9 @@ def category_counts(df: DataFrame, keys: Sequence[str], id_col: str,
             for cat, col in categories.items()
         ]
     )
+    if id_col is None:
+        long = df.select(*keys, F.inline(cats))
+        return long.groupBy(*keys, "category", "level").agg(F.count(F.lit(1)).alias(name))
     long = df.select(*keys, id_col, F.inline(cats))
     return long.groupBy(*keys, "category", "level").agg(F.count_distinct(id_col).alias(name))
 

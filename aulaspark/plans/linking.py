@@ -174,3 +174,132 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
             "school_years": tables.school_years(spark, data_dir),
         }
     )
+
+
+# Reference SQL (DuckDB dialect, over views named like the input tables)
+# stating what the jobs above return; the tests compare each job with it.
+
+OFFENCE_CODE_SQL = """
+CASE WHEN filed <> '0' THEN filed
+     WHEN DELITO_FISCALIA = 'Artículo 171.- Violación' THEN '4'
+     WHEN DELITO_FISCALIA = 'Artículo 170.- Abuso sexual' THEN '2'
+     WHEN DELITO_FISCALIA = 'Artículo 166.- Acoso sexual.' THEN '1'
+     WHEN DELITO_FISCALIA IS NULL THEN '0'
+     ELSE DELITO_FISCALIA END"""
+
+LINKED_PAIRS_SQL = f"""
+(SELECT v.*, c.COD_AMIE, c.TXT_SEXO_INFRACTOR, c.GRUPO_INFRACTOR, c.RELACION_INFRACTOR AS REL_COMPLAINT,
+   {OFFENCE_CODE_SQL} AS offence_code
+ FROM (SELECT *, CASE DELITO_EDUCATIVO WHEN 'Violación' THEN '4' WHEN 'Pornografía' THEN '3'
+         WHEN 'Abuso Sexual' THEN '2' WHEN 'Acoso Sexual' THEN '1' ELSE '0' END AS filed
+       FROM victim_rows WHERE ESTADO_CASO = 1) v
+ JOIN (SELECT * FROM case_reports WHERE STS_ESTADO = 1 AND COD_AMIE IS NOT NULL) c
+   ON v.CODIGO_CASO = c.CODIGO_CASO)
+"""
+
+LINKED_CASES_SQL = f"""
+SELECT ID_VICTIMA, CODIGO_CASO, COD_AMIE, TXT_SEXO_INFRACTOR, GRUPO_INFRACTOR,
+  REL_COMPLAINT AS RELACION_INFRACTOR, offence_code
+FROM {LINKED_PAIRS_SQL}
+"""
+
+LATEST_CALENDAR_SQL = """
+(SELECT amie, latest_year, calendar FROM (
+  SELECT upper(amie) AS amie, anio_lectivo AS latest_year, regimen_escolar AS calendar,
+    row_number() OVER (PARTITION BY upper(amie)
+      ORDER BY anio_lectivo DESC NULLS LAST, regimen_escolar ASC NULLS LAST) AS rn
+  FROM school_years) WHERE rn = 1)
+"""
+
+LATEST_CALENDAR_PER_SCHOOL_SQL = f"SELECT * FROM {LATEST_CALENDAR_SQL}"
+
+LABELLED_PAIRS_SQL = f"""
+(SELECT p.*, cal.calendar,
+   CASE WHEN cal.calendar IN ('Sierra', 'Costa')
+         AND year(p.FEC_INGRESO_DENUNCIA_DIST) BETWEEN 2014 AND 2024
+        THEN printf('%d-%d Fin',
+          year(p.FEC_INGRESO_DENUNCIA_DIST)
+            - CAST(month(p.FEC_INGRESO_DENUNCIA_DIST) < CASE cal.calendar WHEN 'Sierra' THEN 9 ELSE 5 END AS INTEGER),
+          year(p.FEC_INGRESO_DENUNCIA_DIST) + 1
+            - CAST(month(p.FEC_INGRESO_DENUNCIA_DIST) < CASE cal.calendar WHEN 'Sierra' THEN 9 ELSE 5 END AS INTEGER))
+   END AS school_year
+ FROM {LINKED_PAIRS_SQL} p LEFT JOIN {LATEST_CALENDAR_SQL} cal ON p.COD_AMIE = cal.amie)
+"""
+
+SCHOOL_YEARS_OF_VICTIMS_SQL = f"""
+SELECT DISTINCT ID_VICTIMA, COD_AMIE, calendar, FEC_INGRESO_DENUNCIA_DIST AS complaint_date, school_year
+FROM {LABELLED_PAIRS_SQL}
+"""
+
+CASE_COUNTS_SQL = f"""
+(SELECT COD_AMIE, school_year, count(DISTINCT ID_VICTIMA) AS n_cases
+ FROM {LABELLED_PAIRS_SQL} WHERE school_year IS NOT NULL GROUP BY ALL)
+"""
+
+SCHOOL_YEAR_CASE_COUNTS_SQL = f"SELECT * FROM {CASE_COUNTS_SQL}"
+
+CATEGORY_COUNTS_SQL = f"""
+WITH l AS (SELECT * FROM {LABELLED_PAIRS_SQL} WHERE school_year IS NOT NULL),
+u AS (
+  SELECT COD_AMIE, school_year, 'victim_sex' AS category, TXT_SEXO AS level, ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'offender_sex', TXT_SEXO_INFRACTOR, ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'offence', offence_code, ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'disability', CAST(CAST(STS_DISCAPACIDAD = 'SI' AS INTEGER) AS VARCHAR),
+    ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'pregnancy',
+    CAST(CAST(coalesce(EXISTE_EMBARAZO, 'NO') = 'SI' AS INTEGER) AS VARCHAR), ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'offender_group', GRUPO_INFRACTOR, ID_VICTIMA FROM l
+  UNION ALL SELECT COD_AMIE, school_year, 'relationship', REL_COMPLAINT, ID_VICTIMA FROM l)
+SELECT COD_AMIE, school_year, category, coalesce(level, 'null') AS level, count(DISTINCT ID_VICTIMA) AS n_victims
+FROM u GROUP BY ALL
+"""
+
+UNMATCHED_SCHOOLS_SQL = f"""
+WITH p AS (SELECT COD_AMIE, count(DISTINCT ID_VICTIMA) AS n_victims, count(DISTINCT CODIGO_CASO) AS n_cases
+           FROM {LINKED_PAIRS_SQL} GROUP BY ALL),
+s AS (SELECT DISTINCT upper(amie) AS amie FROM school_years)
+SELECT COD_AMIE, n_victims, n_cases, upper(COD_AMIE) IN (SELECT amie FROM s) AS case_only
+FROM p WHERE COD_AMIE NOT IN (SELECT amie FROM s)
+"""
+
+CASE_FANOUT_SQL = """
+WITH c AS (SELECT CODIGO_CASO, count(*) AS n_complaint_rows, count(DISTINCT COD_AMIE) AS n_schools
+           FROM case_reports WHERE STS_ESTADO = 1 GROUP BY 1 HAVING count(*) >= 2),
+v AS (SELECT CODIGO_CASO, count(*) AS n_victim_rows FROM victim_rows WHERE ESTADO_CASO = 1 GROUP BY 1)
+SELECT c.CODIGO_CASO, n_complaint_rows, n_schools, coalesce(n_victim_rows, 0) AS n_victim_rows,
+  n_complaint_rows * coalesce(n_victim_rows, 0) AS n_pairs
+FROM c LEFT JOIN v ON c.CODIGO_CASO = v.CODIGO_CASO
+"""
+
+CALENDAR_CHANGES_SQL = f"""
+SELECT c.amie, n_calendars, first_year, last_year, l.calendar AS latest_calendar
+FROM (SELECT upper(amie) AS amie, count(DISTINCT regimen_escolar) AS n_calendars,
+        min(anio_lectivo) AS first_year, max(anio_lectivo) AS last_year
+      FROM school_years WHERE regimen_escolar IS NOT NULL GROUP BY 1 HAVING count(DISTINCT regimen_escolar) >= 2) c
+LEFT JOIN {LATEST_CALENDAR_SQL} l ON c.amie = l.amie
+"""
+
+DISTINCT_SCHOOLS_SQL = f"""
+SELECT
+  (SELECT count(DISTINCT upper(amie)) FROM school_years) AS registry_schools,
+  (SELECT count(DISTINCT upper(amie)) FROM school_years WHERE anio_lectivo IS NOT NULL AND anio_lectivo NOT IN
+    ('2009-2010 Fin', '2010-2011 Fin', '2011-2012 Fin', '2012-2013 Fin', '2013-2014 Fin')) AS period_schools,
+  (SELECT count(*) FROM (SELECT DISTINCT COD_AMIE FROM case_reports WHERE STS_ESTADO = 1)) AS complaint_schools,
+  (SELECT count(DISTINCT COD_AMIE) FROM {CASE_COUNTS_SQL}) AS case_schools
+"""
+
+SCHOOL_CODE_PROFILE_SQL = """
+WITH c AS (SELECT COD_AMIE FROM case_reports WHERE STS_ESTADO = 1),
+d AS (SELECT DISTINCT COD_AMIE FROM c WHERE COD_AMIE IS NOT NULL)
+SELECT count(COD_AMIE) AS n_present, count(*) FILTER (WHERE COD_AMIE IS NULL) AS n_missing,
+  count(DISTINCT COD_AMIE) AS n_distinct,
+  (SELECT list(COD_AMIE ORDER BY COD_AMIE) FROM (SELECT * FROM d ORDER BY COD_AMIE LIMIT 5)) AS lowest,
+  (SELECT list(COD_AMIE ORDER BY COD_AMIE DESC) FROM (SELECT * FROM d ORDER BY COD_AMIE DESC LIMIT 5)) AS highest
+FROM c
+"""
+
+TABLE_SHAPES_SQL = """
+SELECT 'victim_rows' AS table_name, count(*) AS n_rows, 19 AS n_columns FROM victim_rows
+UNION ALL SELECT 'case_reports', count(*), 8 FROM case_reports
+UNION ALL SELECT 'school_years', count(*), 23 FROM school_years
+"""

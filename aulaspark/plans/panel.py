@@ -165,3 +165,95 @@ def count_outcomes_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         "calendar", "year", "n_units", "total_dropouts", "total_enrol",
         rates.safe_rate(F.col("__y"), F.col("__e")).alias("pooled_rate"), "total_cases",
     )
+
+
+# Reference SQL (DuckDB dialect, over views named like the input tables)
+# stating what the jobs above return; the tests compare each job with it.
+
+STANDIN_PANEL_SQL = f"""
+(WITH r AS (
+   SELECT upper(amie) AS unit,
+     CASE WHEN regexp_matches(substr(anio_lectivo, 1, 4), '^[0-9]{{4}}$')
+          THEN CAST(substr(anio_lectivo, 1, 4) AS INTEGER) END AS year,
+     anio_lectivo, abandono, total_estudiantes
+   FROM school_years WHERE anio_lectivo IS NOT NULL AND anio_lectivo NOT IN
+     ('2009-2010 Fin', '2010-2011 Fin', '2011-2012 Fin', '2012-2013 Fin', '2013-2014 Fin')),
+ b AS (SELECT * FROM (
+   SELECT *, row_number() OVER (PARTITION BY unit, year ORDER BY abandono DESC NULLS LAST,
+     total_estudiantes DESC NULLS LAST, anio_lectivo DESC) AS rn FROM r WHERE year IS NOT NULL) WHERE rn = 1)
+ SELECT b.unit, b.year, b.abandono AS y, b.total_estudiantes AS enrol,
+   CASE WHEN b.total_estudiantes <> 0 THEN b.abandono / b.total_estudiantes END AS rate, c.n_cases
+ FROM b LEFT JOIN {linking_plans.CASE_COUNTS_SQL} c ON b.unit = c.COD_AMIE AND b.anio_lectivo = c.school_year)
+"""
+
+CLEAN_PANEL_SQL = f"SELECT * FROM {STANDIN_PANEL_SQL}"
+
+ANALYSIS_FRAME_BODY_SQL = f"""
+(WITH p AS (SELECT * FROM {STANDIN_PANEL_SQL}),
+ t AS (SELECT *,
+   min(CASE WHEN n_cases > 0 THEN year END) OVER u AS first_case_year,
+   count(n_cases) OVER (PARTITION BY unit ORDER BY year RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+   coalesce(n_cases, 0) AS n_cases_filled,
+   CAST(max(CAST(coalesce(n_cases, 0) > 0 AS INTEGER)) OVER u AS INTEGER) AS D,
+   count(*) OVER u AS n_rows
+   FROM p WINDOW u AS (PARTITION BY unit))
+ SELECT unit, year, y, enrol, rate, year - 2008 AS period_index, first_case_year, running, n_cases_filled, D, n_rows,
+   year - first_case_year AS time, year - coalesce(first_case_year, 2018) AS time_aux,
+   CASE WHEN first_case_year IS NOT NULL AND year >= first_case_year THEN 1 ELSE 0 END AS post_first,
+   CASE WHEN year - coalesce(first_case_year, 2018) >= 0 THEN 1 ELSE 0 END AS post_aux
+ FROM t)
+"""
+
+ANALYSIS_FRAME_SQL = f"SELECT * FROM {ANALYSIS_FRAME_BODY_SQL}"
+
+FIRST_EVENT_YEAR_SQL = f"""
+SELECT unit, min(CASE WHEN n_cases > 0 THEN year END) AS first_case_year,
+  CAST(min(CASE WHEN n_cases IS NOT NULL THEN year - 2008 END) AS INTEGER) AS first_index
+FROM {STANDIN_PANEL_SQL} GROUP BY unit
+"""
+
+RUNNING_EVENT_COUNT_SQL = f"SELECT unit, year, running FROM {ANALYSIS_FRAME_BODY_SQL}"
+EVER_TREATED_SQL = f"SELECT unit, year, n_cases_filled, D FROM {ANALYSIS_FRAME_BODY_SQL}"
+GROUP_SIZE_SQL = f"SELECT unit, year, n_rows FROM {ANALYSIS_FRAME_BODY_SQL}"
+EVENT_TIME_SQL = f"SELECT unit, year, time, time_aux FROM {ANALYSIS_FRAME_BODY_SQL}"
+POST_EVENT_FLAGS_SQL = f"SELECT unit, year, post_first, post_aux FROM {ANALYSIS_FRAME_BODY_SQL}"
+
+SORTED_PANEL_SQL = f"""
+SELECT row_number() OVER (ORDER BY year, unit) AS position, unit, year FROM {STANDIN_PANEL_SQL}
+"""
+
+YEAR_DUMMIES_SQL = f"""
+WITH p AS (SELECT * FROM {STANDIN_PANEL_SQL}),
+l AS (SELECT DISTINCT year AS level FROM p WHERE year > (SELECT min(year) FROM p))
+SELECT p.unit, p.year, l.level, CASE WHEN p.year = l.level THEN 1.0 ELSE 0.0 END AS value FROM p, l
+"""
+
+ZERO_FILLED_PANEL_SQL = f"""
+SELECT unit, year, coalesce(y, 0) AS y, coalesce(enrol, 0) AS enrol, coalesce(rate, 0.0) AS rate,
+  coalesce(n_cases, 0) AS n_cases
+FROM {STANDIN_PANEL_SQL}
+"""
+
+EVENT_DUMMIES_SQL = f"""
+WITH f AS (SELECT * FROM {ANALYSIS_FRAME_BODY_SQL}),
+k AS (SELECT DISTINCT time_aux AS k FROM f WHERE time_aux <> -1)
+SELECT f.unit, f.year, CAST(k.k AS INTEGER) AS k,
+  CASE WHEN f.time_aux = k.k AND f.D = 1 THEN 1.0 ELSE 0.0 END AS value
+FROM f, k
+"""
+
+DROPOUT_SUMMARY_SQL = f"""
+SELECT D, count(*) AS n_rows, count(*) FILTER (WHERE y IS NULL) AS n_missing, avg(y) AS mean_y,
+  CASE WHEN count(y) >= 2 THEN stddev_samp(y) END AS sd_y, count(DISTINCT unit) AS n_units
+FROM {ANALYSIS_FRAME_BODY_SQL} GROUP BY D
+"""
+
+OUTCOMES_BY_CALENDAR_SQL = f"""
+SELECT c.calendar, f.year, count(DISTINCT f.unit) AS n_units, sum(y) AS total_dropouts, sum(enrol) AS total_enrol,
+  CASE WHEN sum(enrol) FILTER (WHERE y IS NOT NULL AND enrol IS NOT NULL) <> 0 THEN
+    sum(y) FILTER (WHERE y IS NOT NULL AND enrol IS NOT NULL)
+      / sum(enrol) FILTER (WHERE y IS NOT NULL AND enrol IS NOT NULL) END AS pooled_rate,
+  sum(n_cases_filled) AS total_cases
+FROM {ANALYSIS_FRAME_BODY_SQL} f LEFT JOIN {linking_plans.LATEST_CALENDAR_SQL} c ON f.unit = c.amie
+GROUP BY ALL
+"""

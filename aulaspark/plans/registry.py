@@ -83,3 +83,48 @@ def attach_counts_to_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = linking_plans.school_year_case_counts(spark, data_dir)
     on = (reg["amie"] == cases["COD_AMIE"]) & (reg["anio_lectivo"] == cases["school_year"])
     return reg.join(cases, on, "left").select("amie", "anio_lectivo", "total_estudiantes", "abandono", "n_cases")
+
+
+# Reference SQL (DuckDB dialect, over views named like the input tables)
+# stating what the jobs above return; the tests compare each job with it.
+
+STUDY_PERIOD_SQL = (
+    "(anio_lectivo IS NULL OR anio_lectivo NOT IN "
+    "('2009-2010 Fin', '2010-2011 Fin', '2011-2012 Fin', '2012-2013 Fin', '2013-2014 Fin'))"
+)
+
+PERIOD_INDEX_SQL = """
+SELECT year_label, substr(year_label, 1, 9) AS period, start_year, start_year - 2008 AS period_index
+FROM (SELECT DISTINCT anio_lectivo AS year_label,
+        CASE WHEN regexp_matches(substr(anio_lectivo, 1, 4), '^[0-9]{4}$')
+             THEN CAST(substr(anio_lectivo, 1, 4) AS INTEGER) END AS start_year
+      FROM school_years WHERE anio_lectivo IS NOT NULL)
+"""
+
+CLEAN_HEADERS_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
+  replace(column_name, ' ', '_') AS clean_name
+FROM information_schema.columns WHERE table_name = 'school_years'
+"""
+
+OUTCOME_RATES_SQL = f"""
+SELECT upper(amie) AS amie, anio_lectivo, abandono, no_promovidos, total_estudiantes,
+  abandono + no_promovidos AS drop_plus_not_promoted,
+  CASE WHEN total_estudiantes <> 0 THEN abandono / total_estudiantes END AS rate_dropout,
+  CASE WHEN total_estudiantes <> 0 THEN no_promovidos / total_estudiantes END AS rate_not_promoted,
+  CASE WHEN total_estudiantes <> 0 THEN (abandono + no_promovidos) / total_estudiantes END AS rate_both
+FROM school_years WHERE {STUDY_PERIOD_SQL}
+"""
+
+
+def _attach_counts_sql():
+    from aulaspark.plans.linking import CASE_COUNTS_SQL
+
+    return f"""
+SELECT upper(r.amie) AS amie, r.anio_lectivo, r.total_estudiantes, r.abandono, c.n_cases
+FROM (SELECT * FROM school_years WHERE {STUDY_PERIOD_SQL}) r
+LEFT JOIN {CASE_COUNTS_SQL} c ON upper(r.amie) = c.COD_AMIE AND r.anio_lectivo = c.school_year
+"""
+
+
+ATTACHED_COUNTS_SQL = _attach_counts_sql()

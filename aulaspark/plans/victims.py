@@ -151,3 +151,116 @@ def person_any_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     )
     return out.select("ID_VICTIMA", "any_disability", "any_support_plan", "any_pregnancy")
+
+
+# Reference SQL (DuckDB dialect, over views named like the input tables)
+# stating what the jobs above return; the tests compare each job with it.
+
+# The folded name in SQL: DuckDB upper-cases ß to the capital sharp s,
+# which full case mapping writes as SS.
+FOLDED_NAME_SQL = (
+    "translate(replace(upper({col}), 'ẞ', 'SS'), "
+    "'ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖÙÚÛÜÝŠŽÞ', 'AAAAAACEEEEIIIIDNOOOOOUUUUYszy')"
+)
+RECORDS_SQL = "(SELECT DISTINCT ON (ID_VICTIMA) * FROM victim_rows)"
+ACTIVE_RECORDS_SQL = (
+    f"(SELECT *, {FOLDED_NAME_SQL.format(col='TXT_NOM_VICTIMA')} AS name_plain "
+    f"FROM {RECORDS_SQL} WHERE ESTADO_CASO = 1)"
+)
+
+NORMALIZED_NAMES_SQL = f"""
+SELECT ID_VICTIMA, TXT_NOM_VICTIMA AS name_raw, {FOLDED_NAME_SQL.format(col='TXT_NOM_VICTIMA')} AS name_plain
+FROM {RECORDS_SQL}
+"""
+
+GRADE_INDEX_SQL = f"""
+SELECT ID_VICTIMA, GRADO AS grade_label,
+  CAST(list_position(['MAYOR A 36 MESES', 'GRUPO 3 AÑOS', 'GRUPO 4 AÑOS', '1ER AÑO BÁSICA', '2DO AÑO BÁSICA',
+    '3ER AÑO BÁSICA', '4TO AÑO BÁSICA', '5TO AÑO BÁSICA', '6TO AÑO BÁSICA', '7MO AÑO BÁSICA', '8VO AÑO BÁSICA',
+    '9NO AÑO BÁSICA', '10MO AÑO BÁSICA', '1ER AÑO BACHILLERATO', '2DO AÑO BACHILLERATO',
+    '3ER AÑO BACHILLERATO'], upper(GRADO)) - 1 AS INTEGER) AS grade_index
+FROM {RECORDS_SQL}
+"""
+
+FILED_OFFENCE_SQL = f"""
+SELECT ID_VICTIMA, DELITO_EDUCATIVO AS offence_label,
+  CASE DELITO_EDUCATIVO WHEN 'Violación' THEN '4' WHEN 'Pornografía' THEN '3'
+    WHEN 'Abuso Sexual' THEN '2' WHEN 'Acoso Sexual' THEN '1' ELSE '0' END AS offence_code
+FROM {RECORDS_SQL}
+"""
+
+VICTIM_FLAGS_SQL = f"""
+SELECT ID_VICTIMA,
+  CAST(STS_DISCAPACIDAD = 'SI' AS INTEGER) AS disability,
+  CAST(coalesce(EXISTE_PLAN_ACOMPANAMIENTO, 'NO') = 'SI' AS INTEGER) AS support_plan,
+  CAST(coalesce(EXISTE_EMBARAZO, 'NO') = 'SI' AS INTEGER) AS pregnancy
+FROM {RECORDS_SQL}
+"""
+
+VICTIMS_PER_MONTH_SQL = """
+SELECT CAST(year(FEC_INGRESO_DENUNCIA_DIST) AS INTEGER) AS year,
+  CAST(month(FEC_INGRESO_DENUNCIA_DIST) AS INTEGER) AS month,
+  count(DISTINCT ID_VICTIMA) AS n_victims
+FROM victim_rows WHERE ESTADO_CASO = 1 GROUP BY ALL
+"""
+
+LATE_LOADS_SQL = f"""
+SELECT CAST(year(FEC_INGRESO_DENUNCIA_DIST) AS INTEGER) AS complaint_year, count(*) AS n_rows,
+  count(*) FILTER (WHERE lag_days >= 365) AS n_late, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM (SELECT *, date_diff('day', FEC_INGRESO_DENUNCIA_DIST, CAST(FECHA_CARGA AS DATE)) AS lag_days
+      FROM {RECORDS_SQL} WHERE FEC_INGRESO_DENUNCIA_DIST IS NOT NULL)
+GROUP BY 1
+"""
+
+IDENTITY_COUNTS_SQL = f"""
+WITH v AS (SELECT *, {FOLDED_NAME_SQL.format(col='TXT_NOM_VICTIMA')} AS name_plain
+           FROM victim_rows WHERE ESTADO_CASO = 1)
+SELECT count(*) AS n_rows, count(DISTINCT ID_VICTIMA) AS n_records,
+  (SELECT count(*) FROM (SELECT DISTINCT name_plain FROM v)) AS n_names,
+  count(DISTINCT NUM_CEDULA) AS n_ids,
+  (SELECT count(*) FROM (SELECT DISTINCT name_plain, NUM_CEDULA FROM v)) AS n_pairs
+FROM v
+"""
+
+NAMESAKES_SQL = f"""
+SELECT name_plain, count(DISTINCT NUM_CEDULA) AS n_ids, count(*) AS n_rows,
+  count(*) FILTER (WHERE NUM_CEDULA IS NULL) AS n_no_id
+FROM {ACTIVE_RECORDS_SQL} WHERE name_plain IS NOT NULL
+GROUP BY name_plain HAVING count(DISTINCT NUM_CEDULA) >= 2
+"""
+
+PREFER_IDENTIFIED_SQL = f"""
+SELECT ID_VICTIMA, name_plain, NUM_CEDULA FROM (
+  SELECT *, count(NUM_CEDULA) OVER (PARTITION BY name_plain) AS n_ids FROM {ACTIVE_RECORDS_SQL})
+WHERE NUM_CEDULA IS NOT NULL OR n_ids = 0
+"""
+
+FIRST_ROW_PER_NAME_SQL = f"""
+SELECT name_plain, ID_VICTIMA, NUM_CEDULA FROM (
+  SELECT *, row_number() OVER (PARTITION BY name_plain
+    ORDER BY NUM_CEDULA ASC NULLS LAST, ID_VICTIMA) AS rn FROM {ACTIVE_RECORDS_SQL})
+WHERE rn = 1
+"""
+
+PERSON_MINIMA_SQL = f"""
+WITH v AS (
+  SELECT *, list_position(['MAYOR A 36 MESES', 'GRUPO 3 AÑOS', 'GRUPO 4 AÑOS', '1ER AÑO BÁSICA',
+    '2DO AÑO BÁSICA', '3ER AÑO BÁSICA', '4TO AÑO BÁSICA', '5TO AÑO BÁSICA', '6TO AÑO BÁSICA',
+    '7MO AÑO BÁSICA', '8VO AÑO BÁSICA', '9NO AÑO BÁSICA', '10MO AÑO BÁSICA', '1ER AÑO BACHILLERATO',
+    '2DO AÑO BACHILLERATO', '3ER AÑO BACHILLERATO'], upper(GRADO)) - 1 AS grade_index
+  FROM {ACTIVE_RECORDS_SQL})
+SELECT ID_VICTIMA, name_plain, NUM_CEDULA,
+  CAST(min(NUM_EDAD) OVER p AS INTEGER) AS min_age,
+  CAST(min(grade_index) OVER p AS INTEGER) AS min_grade,
+  min(FEC_INGRESO_DENUNCIA_DIST) OVER p AS min_complaint_date,
+  min(FECHA_ING_DEN_DIST) OVER p AS min_filing_date
+FROM v WINDOW p AS (PARTITION BY name_plain, NUM_CEDULA)
+"""
+
+PERSON_FLAGS_SQL = f"""
+SELECT ID_VICTIMA,
+  max(CAST(STS_DISCAPACIDAD = 'SI' AS INTEGER)) OVER p AS any_disability,
+  max(CAST(coalesce(EXISTE_PLAN_ACOMPANAMIENTO, 'NO') = 'SI' AS INTEGER)) OVER p AS any_support_plan,
+  max(CAST(coalesce(EXISTE_EMBARAZO, 'NO') = 'SI' AS INTEGER)) OVER p AS any_pregnancy
+FROM {ACTIVE_RECORDS_SQL} WINDOW p AS (PARTITION BY name_plain, NUM_CEDULA)
+"""
