@@ -1,0 +1,70 @@
+"""A table made of immutable batch folders and commit markers.
+
+Each batch is written, whole, to its own folder ``batches/batch_id=N``
+(overwriting any earlier attempt), and only then is a one-row marker
+written to ``commits/batch_id=N``.  Readers take the batches that have a
+marker, so a batch interrupted half-way is invisible and re-running it with
+the same id replaces it: writing is idempotent and restartable.  Both
+folders are written by Spark, so any filesystem the cluster shares works.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("first_key", T.StringType()),
+        T.StructField("last_key", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+MARKER_SCHEMA = T.StructType(COMMIT_SCHEMA.fields[:3])
+
+
+@dataclass
+class CommitLog:
+    spark: SparkSession
+    root: str
+
+    @property
+    def batches_path(self) -> str:
+        return f"{self.root}/batches"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def commits(self) -> DataFrame:
+        """The commit markers (kind, first_key, last_key, batch_id)."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def last_commit(self):
+        """The newest commit marker as a Row, or None."""
+        return self.commits().orderBy(F.col("batch_id").desc()).limit(1).first()
+
+    def write_batch(self, df: DataFrame, batch_id: int, kind: str = "delta",
+                    first_key: str | None = None, last_key: str | None = None) -> None:
+        df.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={batch_id}")
+        marker = self.spark.createDataFrame([(kind, first_key, last_key)], MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch_id={batch_id}")
+
+    def committed(self, schema: T.StructType) -> DataFrame:
+        """Rows of the committed batches since the newest snapshot, with
+        their ``batch_id``."""
+        commits = self.commits()
+        last_snapshot = commits.filter(F.col("kind") == "snapshot").agg(F.max("batch_id")).first()[0]
+        live = commits if last_snapshot is None else commits.filter(F.col("batch_id") >= last_snapshot)
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        if live.limit(1).count() == 0:
+            return self.spark.createDataFrame([], full)
+        rows = self.spark.read.schema(full).parquet(self.batches_path)
+        return rows.join(F.broadcast(live.select("batch_id")), "batch_id", "left_semi")
