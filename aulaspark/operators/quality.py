@@ -22,8 +22,8 @@ from aulaspark.session import write_table
 class RepeatRule:
     """A repetition rule over ``keys`` (nulls equal).
 
-    ``beyond_first``: rows past the first of each group of equal keys break
-    it (for groups of identical rows, any choice of survivor is the same).
+    ``beyond_first``: all rows but one of each group of equal keys break it
+    (for groups of identical rows, any choice of survivor is the same).
     Otherwise every row of a group with more than one row breaks it.
     ``where`` limits which rows take part.
     """
@@ -49,14 +49,14 @@ def _repeat_violations(df: DataFrame, name: str, rule: RepeatRule) -> DataFrame:
     base = df if rule.where is None else df.filter(F.coalesce(rule.where, F.lit(False)))
     cols = df.columns
     if rule.beyond_first:
-        # One aggregated row per group (partial aggregate, so a huge group of
-        # copies is combined map-side), then re-expanded to its extra copies.
-        others = [c for c in cols if c not in rule.keys]
-        grouped = base.groupBy(*rule.keys).agg(
-            F.count(F.lit(1)).alias("__n"), *[F.first(c).alias(c) for c in others]
-        ).filter(F.col("__n") > 1)
-        extra = grouped.withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n"))))
-        return extra.select(*cols, F.lit(name).alias("rule"))
+        # Every row gets an id; each group keeps its smallest id and all other
+        # rows of the group break the rule.  The keeper ids are a partial
+        # aggregate and the join back is split by adaptive execution, so a
+        # group of copies holding a large share of the rows is spread over
+        # many tasks.
+        tagged = base.withColumn("__rid", F.monotonically_increasing_id())
+        keepers = with_group_aggregates(tagged, rule.keys, {"__keep": F.min("__rid")})
+        return keepers.filter(F.col("__rid") != F.col("__keep")).select(*cols, F.lit(name).alias("rule"))
     counted = with_group_aggregates(base, rule.keys, {"__n": F.count(F.lit(1))})
     return counted.filter(F.col("__n") > 1).select(*cols, F.lit(name).alias("rule"))
 

@@ -153,6 +153,7 @@ def least_squares(df: DataFrame, y: Column, terms: Sequence[tuple[str, Column]],
                   units: str | None = None,
                   n_fixed_levels: int = 0,
                   keep_residuals: bool = False,
+                  materialize: bool = True,
                   tol: float = 1e-10) -> Fit:
     """Fit ``y`` on ``terms`` by least squares.
 
@@ -162,7 +163,9 @@ def least_squares(df: DataFrame, y: Column, terms: Sequence[tuple[str, Column]],
     ``cluster`` gives unit-clustered errors (with ``absorb`` only, where each
     cluster's residuals sum to zero); otherwise errors are classical.
     ``units`` names a column whose distinct values are counted.  Rows with a
-    null or non-finite model value are dropped first.
+    null or non-finite model value are dropped first.  With ``materialize``
+    the design is written as a table before the passes (pass False when
+    ``df`` already reads a written table).
     """
     spark = df.sparkSession
     all_terms = list(hidden) + list(terms)
@@ -176,7 +179,8 @@ def least_squares(df: DataFrame, y: Column, terms: Sequence[tuple[str, Column]],
     complete = _finite(F.col("__y"))
     for i in range(k):
         complete = complete & _finite(F.col(f"__x{i}"))
-    design = write_table(design.filter(complete), "design")
+    design = design.filter(complete)
+    design = write_table(design, "design") if materialize else design
     xs = [f"__x{i}" for i in range(k)]
 
     first = design.agg(
@@ -199,7 +203,9 @@ def least_squares(df: DataFrame, y: Column, terms: Sequence[tuple[str, Column]],
             (F.col("__y") - F.avg("__y").over(w)).alias("__y"),
             *[(F.col(x) - F.avg(x).over(w)).alias(x) for x in xs],
         )
-        work = write_table(demeaned, "design-within")
+        # Two passes read the demeaned design; keep it rather than recompute
+        # the window (a lost block is recomputed from the written design).
+        work = demeaned.persist()
         means = np.zeros(k)
         ybar = 0.0
     else:
@@ -281,6 +287,8 @@ def least_squares(df: DataFrame, y: Column, terms: Sequence[tuple[str, Column]],
             var0 = sigma2 * (1.0 / n + float(mk @ a_inv @ mk)) if n else math.nan
             fit.std_error[0] = math.sqrt(var0) if var0 >= 0 else None
     fit.df_resid = dof
+    if absorb and not keep_residuals:
+        work.unpersist()
     q = distributions.t_quantile(0.975, dof) if dof and dof > 0 else None
     for t in range(len(terms)):
         j = len(hidden) + t

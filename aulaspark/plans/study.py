@@ -221,7 +221,7 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = frame.filter(F.col("abandono").isNotNull() & F.col("year").isNotNull())
     years = regression.level_values(sample, "year")
     terms = [("D", F.col("D"))] + regression.dummies("year", years[1:], "year_")
-    fit = regression.least_squares(sample, F.col("abandono"), terms, units="amie")
+    fit = regression.least_squares(sample, F.col("abandono"), terms, units="amie", materialize=False)
     for i, term in enumerate(fit.terms):
         for stat, values in (("estimate", fit.estimate), ("std_error", fit.std_error), ("p_value", fit.p_value)):
             rows.append(("ols_period_effects", term, stat, values[i]))
@@ -229,7 +229,7 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(("ols_period_effects", "", "n", float(fit.n)))
     es = event_study.event_study(
         frame.filter(F.col("year").isNotNull()), outcome="rate_dropout", unit="amie",
-        event_time=F.col("time_aux"), treated="D", second_effect=F.col("time_aux"),
+        event_time=F.col("time_aux"), treated="D", second_effect=F.col("time_aux"), materialize=False,
     )
     for i, k in enumerate(es.ks):
         for stat, values in (("estimate", es.fit.estimate), ("std_error", es.fit.std_error),
@@ -262,7 +262,7 @@ def exploratory_correlation_ols(spark: SparkSession, data_dir: str) -> DataFrame
     safe = filled.select(*[F.col(f"c{p}").alias(f"v{i}") for i, p in enumerate(EXPLORATORY_POSITIONS)])
     response = EXPLORATORY_POSITIONS.index(EXPLORATORY_RESPONSE)
     terms = [(names[i], F.col(f"v{i}")) for i in range(len(names)) if i != response]
-    fit = regression.least_squares(safe, F.col(f"v{response}"), terms)
+    fit = regression.least_squares(safe, F.col(f"v{response}"), terms, materialize=False)
     rows = [("ols", t, "", fit.estimate[i]) for i, t in enumerate(fit.terms)]
     corr = correlation.correlation_matrix(safe, [f"v{i}" for i in range(len(names))]).collect()
     rows += [("correlation", names[int(r["x"][1:])], names[int(r["z"][1:])], r["corr"]) for r in corr]
