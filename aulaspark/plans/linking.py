@@ -115,11 +115,16 @@ def case_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_victims_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct active victims per school code over all years
-    (HyperLogLog++ sketches, merged map-side; 1% relative standard error)."""
+def approx_distinct_victims_per_school(spark: SparkSession, data_dir: str, lg_k: int = 15) -> DataFrame:
+    """Estimated distinct active victims per school code over all years.
+
+    HyperLogLog sketches (2^15 buckets: about 0.6% relative standard error,
+    exact for small schools in sparse mode) are built map-side and merged,
+    so no task sees a school's ids, and the sketches could be kept and
+    unioned across loads."""
     pairs = linked_pairs(spark, data_dir)
-    return pairs.groupBy("COD_AMIE").agg(F.approx_count_distinct("ID_VICTIMA", rsd=0.01).alias("approx_victims"))
+    sketch = F.hll_sketch_agg("ID_VICTIMA", lg_k)
+    return pairs.groupBy("COD_AMIE").agg(F.hll_sketch_estimate(sketch).alias("approx_victims"))
 
 
 def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:

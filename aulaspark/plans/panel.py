@@ -54,9 +54,16 @@ def standin_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(panel, "standin-panel")
 
 
+def panel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel as a plan, not written (for jobs that write later)."""
+    return build_standin_panel(
+        tables.school_years(spark, data_dir), linking_plans.school_year_case_counts(spark, data_dir)
+    )
+
+
 def first_event_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's first year with a case, as a year and as a period index."""
-    p = standin_panel(spark, data_dir)
+    p = panel_plan(spark, data_dir)
     return p.groupBy("unit").agg(
         F.min(F.when(F.col("n_cases") > 0, F.col("year"))).alias("first_case_year"),
         F.min(F.when(F.col("n_cases").isNotNull(), F.col("year") - study.BASE_YEAR)).cast("int").alias("first_index"),
@@ -65,19 +72,19 @@ def first_event_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and year, how many of its years so far had a case."""
-    p = timing.running_event_count(standin_panel(spark, data_dir), "unit", "year", "n_cases")
+    p = timing.running_event_count(panel_plan(spark, data_dir), "unit", "year", "n_cases")
     return p.select("unit", "year", "running")
 
 
 def ever_treated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of a school with a case in any year is flagged D = 1."""
-    p = timing.ever_treated(standin_panel(spark, data_dir), "unit", "n_cases")
+    p = timing.ever_treated(panel_plan(spark, data_dir), "unit", "n_cases")
     return p.select("unit", "year", "n_cases_filled", "D")
 
 
 def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of panel years of each row's school."""
-    return timing.group_size(standin_panel(spark, data_dir), "unit").select("unit", "year", "n_rows")
+    return timing.group_size(panel_plan(spark, data_dir), "unit").select("unit", "year", "n_rows")
 
 
 def build_analysis_frame(panel: DataFrame, placebo_year: int = study.PLACEBO_YEAR) -> DataFrame:
@@ -91,19 +98,19 @@ def build_analysis_frame(panel: DataFrame, placebo_year: int = study.PLACEBO_YEA
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years since a school's first case, and the placebo-timed version."""
-    f = build_analysis_frame(standin_panel(spark, data_dir))
+    f = build_analysis_frame(panel_plan(spark, data_dir))
     return f.select("unit", "year", "time", "time_aux")
 
 
 def post_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at or after a school's first case, in the study's two forms."""
-    f = build_analysis_frame(standin_panel(spark, data_dir))
+    f = build_analysis_frame(panel_plan(spark, data_dir))
     return f.select("unit", "year", "post_first", "post_aux")
 
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis frame on the clean panel, written as a table."""
-    return write_table(build_analysis_frame(standin_panel(spark, data_dir)), "analysis-frame")
+    return write_table(build_analysis_frame(panel_plan(spark, data_dir)), "analysis-frame")
 
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +137,7 @@ def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def fill_zero_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with every missing numeric cell set to zero."""
-    return fill_zero(standin_panel(spark, data_dir), ["y", "enrol", "rate", "n_cases"])
+    return fill_zero(panel_plan(spark, data_dir), ["y", "enrol", "rate", "n_cases"])
 
 
 def event_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
