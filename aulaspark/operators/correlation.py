@@ -8,6 +8,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+NARROW = 8
+
+
+def _long(spark, cols, corr_of) -> DataFrame:
+    out = [(cols[i], cols[j], corr_of(i, j)) for i in range(len(cols)) for j in range(len(cols))]
+    schema = T.StructType(
+        [T.StructField("x", T.StringType()), T.StructField("z", T.StringType()), T.StructField("corr", T.DoubleType())]
+    )
+    return spark.createDataFrame(out, schema)
+
+
+def _from_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Wide inputs: column means in one aggregate, then the centred
+    cross-product matrix from per-partition Gram matrices summed by Spark."""
+    from aulaspark.operators.regression import gram
+
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centred = [F.col(c).cast("double") - F.lit(means[f"m{i}"] or 0.0) for i, c in enumerate(cols)]
+    g = gram(df, centred)
+    scale = [abs(means[f"m{i}"] or 0.0) for i in range(len(cols))]
+
+    def corr_of(i, j):
+        vi, vj = g[i, i], g[j, j]
+        n_tol = 1e-12
+        if vi <= n_tol * max(1.0, scale[i]) ** 2 or vj <= n_tol * max(1.0, scale[j]) ** 2:
+            return None
+        if i == j:
+            return 1.0
+        return max(-1.0, min(1.0, float(g[i, j] / math.sqrt(vi * vj))))
+
+    return _long(df.sparkSession, list(cols), corr_of)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per ordered pair (x, z) with their Pearson correlation.
 
@@ -17,6 +50,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     k = len(cols)
+    if k > NARROW:
+        return _from_gram(df, cols)
     aggs = [F.var_pop(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]
     aggs += [
         F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}")

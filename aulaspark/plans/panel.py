@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulaspark import study
 from aulaspark.functions import periods, rates, text
-from aulaspark.operators import describe, ordering, regression, timing
+from aulaspark.operators import columns, describe, ordering, regression, timing
 from aulaspark.plans import linking as linking_plans
 from aulaspark.sources import tables
 from aulaspark.session import write_table
@@ -130,14 +130,9 @@ def year_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.withColumn("value", (F.col("year") == F.col("level")).cast("double"))
 
 
-def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls by zero in ``cols`` (the outcome included)."""
-    return df.fillna(0, subset=cols)
-
-
 def fill_zero_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with every missing numeric cell set to zero."""
-    return fill_zero(panel_plan(spark, data_dir), ["y", "enrol", "rate", "n_cases"])
+    return columns.fill_zero(panel_plan(spark, data_dir), ["y", "enrol", "rate", "n_cases"])
 
 
 def event_dummies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from aulaspark.functions import periods, rates, text
 from aulaspark.operators import linking
+from aulaspark.operators.columns import clean_header_names
 from aulaspark.plans import linking as linking_plans
 from aulaspark.sources import tables
 
@@ -22,22 +23,6 @@ def registry_period_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_header_names(names: list[str]) -> list[str]:
-    """Column names with spaces replaced by underscores; refuses collisions."""
-    clean = [n.replace(" ", "_") for n in names]
-    seen: dict[str, str] = {}
-    for raw, new in zip(names, clean):
-        if new in seen:
-            raise ValueError(f"columns {seen[new]!r} and {raw!r} both become {new!r}")
-        seen[new] = raw
-    return clean
-
-
-def clean_headers(df: DataFrame) -> DataFrame:
-    """``df`` with its column names cleaned (see ``clean_header_names``)."""
-    return df.toDF(*clean_header_names(df.columns))
-
-
 def clean_registry_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's column names, position by position, and their clean form."""
     names = tables.school_years(spark, data_dir).columns

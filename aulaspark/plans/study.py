@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from aulaspark import study
 from aulaspark.functions import periods, rates, text
-from aulaspark.operators import correlation, counts, describe, event_study, groups, linking, regression, timing
+from aulaspark.operators import columns, correlation, counts, describe, event_study, groups, linking, regression, timing
 from aulaspark.plans import linking as linking_plans
 from aulaspark.plans import registry as registry_plans
 from aulaspark.session import new_table_path, write_table
@@ -240,11 +240,6 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, REPORT)
 
 
-def select_positions(df: DataFrame, positions: list[int]) -> DataFrame:
-    """Columns by 1-based position."""
-    return df.select(*[df[df.columns[p - 1]] for p in positions])
-
-
 EXPLORATORY_POSITIONS = [22, 23, 24, 25, 26, *range(36, 53)]
 EXPLORATORY_RESPONSE = 23
 
@@ -254,12 +249,10 @@ def exploratory_correlation_ols(spark: SparkSession, data_dir: str) -> DataFrame
     them and regress column 23 (dropouts) on the other 21.  Returns the
     coefficient table followed by the correlations, in long form."""
     panel = build_school_year_panel(spark, data_dir)
-    names = [panel.columns[p - 1] for p in EXPLORATORY_POSITIONS]
-    positional = panel.toDF(*[f"c{i + 1}" for i in range(len(panel.columns))])
-    numeric = [f.name for f in positional.schema.fields
-               if isinstance(f.dataType, (T.LongType, T.IntegerType, T.DoubleType))]
-    filled = positional.fillna(0, subset=numeric)
-    safe = filled.select(*[F.col(f"c{p}").alias(f"v{i}") for i, p in enumerate(EXPLORATORY_POSITIONS)])
+    filled = columns.fill_zero(panel, text=True)
+    chosen = columns.select_positions(filled, EXPLORATORY_POSITIONS)
+    names = chosen.columns
+    safe = chosen.toDF(*[f"v{i}" for i in range(len(names))])
     response = EXPLORATORY_POSITIONS.index(EXPLORATORY_RESPONSE)
     terms = [(names[i], F.col(f"v{i}")) for i in range(len(names)) if i != response]
     fit = regression.least_squares(safe, F.col(f"v{response}"), terms, materialize=False)

@@ -36,11 +36,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("errorifexists").options(**opts).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None, sep: str = ",") -> DataFrame:
     """Read a delimited text folder with its declared schema.
 
     Values that do not parse under the schema fail the read rather than
-    silently becoming null.
+    silently becoming null.  With ``schema=None`` types are inferred, at the
+    cost of an extra pass over the files; identifiers with leading zeros
+    then need a declared schema to survive.
     """
     opts = dict(OPTIONS, sep=sep, multiLine="true", mode="FAILFAST")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    reader = spark.read.options(**opts)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)

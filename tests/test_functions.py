@@ -78,3 +78,18 @@ def test_rates(spark):
     got = [tuple(r) for r in df.select(F.col("a") + F.col("b"), rates.safe_rate(F.col("a"), F.col("t")),
                                        rates.safe_rate(F.col("a") + F.col("b"), F.col("t"))).collect()]
     assert got == [(8, 0.05, 0.08), (8, None, None), (None, None, None)]
+
+
+def test_column_helpers(spark):
+    from aulaspark.operators import columns
+
+    # Made-up panel with awkward column names.
+    df = spark.createDataFrame([(None, None, "x"), (2, 1.5, None)], "`No.promovidos` long, `a b` double, t string")
+    filled = columns.fill_zero(df, text=True)
+    assert [tuple(r) for r in filled.collect()] == [(0, 0.0, "x"), (2, 1.5, "0")]
+    assert columns.select_positions(df, [3, 1]).columns == ["t", "No.promovidos"]
+    assert columns.prefix_columns(df, "Relación Infractor", keep=["t"]).columns == [
+        "Relación Infractor No.promovidos", "Relación Infractor a b", "t"]
+    assert columns.clean_headers(df).columns == ["No.promovidos", "a_b", "t"]
+    with pytest.raises(ValueError):
+        columns.clean_header_names(["a b", "a_b"])

@@ -145,3 +145,22 @@ def test_exact_quantiles_by_selection_match_numpy(spark):
     got = quantiles.exact_quantiles(df, "x", probs, max_collect=300, accuracy=100)
     want = [float(np.quantile(values, p)) for p in probs]
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_wide_correlation_matches_numpy(spark):
+    rng = np.random.default_rng(7)
+    data = rng.normal(size=(300, 10))
+    data[:, 3] = 2.0
+    data[:, 5] = data[:, 1] * 3 + 1
+    names = [f"x{i}" for i in range(10)]
+    df = spark.createDataFrame([tuple(map(float, r)) for r in data], ", ".join(f"{n} double" for n in names))
+    from aulaspark.operators.correlation import correlation_matrix
+
+    got = {(r["x"], r["z"]): r["corr"] for r in correlation_matrix(df, names).collect()}
+    want = np.corrcoef(data, rowvar=False)
+    for i in range(10):
+        for j in range(10):
+            if i == 3 or j == 3:
+                assert got[(names[i], names[j])] is None
+            else:
+                assert got[(names[i], names[j])] == pytest.approx(want[i, j], abs=1e-9)
