@@ -2,10 +2,12 @@
 
 A grouped ``mutate`` over rows (minimum, any-flag, count) is written as a
 ``groupBy().agg()`` joined back on the group keys, not as a window.  The
-aggregate is partial (map-side combined) and the join lets adaptive
-execution split a hot key, so one name or one school holding a large share
-of the rows never lands whole in one task, as it would under a window.
-Group keys match null to null, as the study's grouping does.
+aggregate is partial (map-side combined); the aggregated groups are written
+once, the groups holding more than a partition's share of rows are found in
+them, and the join back salts those hot groups, so one name holding a large
+share of the rows never lands whole in one task, as it would under a
+window.  Group keys match null to null, as the study's grouping does: the
+keys travel as one struct, whose equality treats null fields as equal.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,26 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
+def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column],
+                          salt: bool = True) -> DataFrame:
     """Add one column per ``aggs`` entry, computed over each key group.
 
     Equivalent to ``agg.over(Window.partitionBy(keys))`` with null keys
     forming their own group, but skew-safe (see the module note).
     """
-    prefix = "__g_"
-    grouped = df.groupBy(*[F.col(k).alias(f"{prefix}{k}") for k in keys]).agg(
-        *[expr.alias(name) for name, expr in aggs.items()]
+    from aulaspark.operators.skew import hot_keys_from_counts, salted_join
+    from aulaspark.session import write_table
+
+    tagged = df.withColumn("__gk", F.struct(*[F.col(k) for k in keys]))
+    grouped = tagged.groupBy("__gk").agg(
+        *[expr.alias(name) for name, expr in aggs.items()], F.count(F.lit(1)).alias("__gn")
     )
-    joined = df.join(grouped, _null_safe_on(df, grouped, keys, prefix), "left")
-    return joined.drop(*[f"{prefix}{k}" for k in keys])
+    if salt:
+        grouped = write_table(grouped, "group-aggregates")
+        hot = hot_keys_from_counts(grouped, "__gk", "__gn")
+    else:
+        hot = {}
+    spread = [F.monotonically_increasing_id()]
+    joined = salted_join(tagged, grouped.drop("__gn"), "__gk", "left", hot, spread)
+    return joined.drop("__gk")
 
 
 def prefer_identified(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:

@@ -36,7 +36,8 @@ COMPLAINT_FIELDS = ("COD_AMIE", "TXT_SEXO_INFRACTOR", "GRUPO_INFRACTOR",
                     "RELACION_INFRACTOR", "DELITO_FISCALIA")
 
 
-def link_cases(victims: DataFrame, complaints: DataFrame) -> DataFrame:
+def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame | None = None,
+               hot: dict | None = None) -> DataFrame:
     """Pair active victim rows with the active complaints of their case.
 
     Every pair of input rows is one output row (repeated complaint rows
@@ -44,16 +45,27 @@ def link_cases(victims: DataFrame, complaints: DataFrame) -> DataFrame:
     dropped, which also drops victims without a complaint.  The victim's own
     relationship field is replaced by the complaint's.  ``offence_code`` is
     the filed code, falling back to the prosecutor's label where it is '0'.
+    With ``calendars`` (``latest_calendar``) each complaint first gets its
+    school's calendar, matched on the stored code, so the school lookup runs
+    on the complaints, not on the much larger pairs.
 
     The case code is the join key.  One mass case may carry a large share of
-    the victim rows; adaptive execution splits that partition of the victim
-    side and replicates the few matching complaint rows.
+    the victim rows: cases holding more than a partition's share are found
+    first (``hot``; pass ``{}`` for a stream) and their victim rows are
+    spread over salts, with the few matching complaint rows replicated.
     """
+    from aulaspark.operators.skew import hot_keys, salted_join
+
     v = with_victim_codes(active(victims, "ESTADO_CASO").drop("RELACION_INFRACTOR"))
     c = active(complaints, "STS_ESTADO").filter(F.col("COD_AMIE").isNotNull()).select(
         "CODIGO_CASO", *COMPLAINT_FIELDS
     )
-    pairs = v.join(c, "CODIGO_CASO", "inner")
+    if calendars is not None:
+        cal = calendars.select(F.col("amie").alias("__amie"), "calendar")
+        c = c.join(cal, c["COD_AMIE"] == cal["__amie"], "left").drop("__amie")
+    if hot is None:
+        hot = hot_keys(v.select("CODIGO_CASO"), "CODIGO_CASO")
+    pairs = salted_join(v, c, "CODIGO_CASO", "inner", hot, [F.col("ID_VICTIMA"), F.monotonically_increasing_id()])
     return pairs.withColumn(
         "offence_code",
         recode.fallback_recode(F.col("filed_offence_code"), F.col("DELITO_FISCALIA")),

@@ -31,9 +31,10 @@ def latest_calendar_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked pairs with the school's latest calendar and the complaint's
     school year (null where it cannot be assigned)."""
-    pairs = linked_pairs(spark, data_dir)
-    cal = latest_calendar_per_school(spark, data_dir).select(F.col("amie").alias("__amie"), "calendar")
-    joined = pairs.join(cal, pairs["COD_AMIE"] == cal["__amie"], "left").drop("__amie")
+    joined = linking.link_cases(
+        tables.victim_rows(spark, data_dir), tables.case_reports(spark, data_dir),
+        calendars=latest_calendar_per_school(spark, data_dir),
+    )
     return joined.withColumn(
         "school_year", periods.school_year_label(F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("calendar"))
     )

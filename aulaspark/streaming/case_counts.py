@@ -38,9 +38,9 @@ def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
-    pairs = linking.link_cases(stream, complaints)
-    calendars = linking.latest_calendar(registry).select(F.col("amie").alias("__amie"), "calendar")
-    labelled = pairs.join(calendars, pairs["COD_AMIE"] == calendars["__amie"], "left").select(
+    # Micro-batches are small; the static complaints are joined per batch.
+    pairs = linking.link_cases(stream, complaints, calendars=linking.latest_calendar(registry), hot={})
+    labelled = pairs.select(
         "ID_VICTIMA",
         "COD_AMIE",
         event_time(F.col("FECHA_CARGA")).alias("__loaded"),
