@@ -2,9 +2,9 @@
 
 A grouped ``mutate`` over rows (minimum, any-flag, count) is written as a
 ``groupBy().agg()`` joined back on the group keys, not as a window.  The
-aggregate is partial (map-side combined); the aggregated groups are written
-once, the groups holding more than a partition's share of rows are found in
-them, and the join back salts those hot groups, so one name holding a large
+aggregate is partial (map-side combined); the groups holding very many
+rows are found among the aggregated groups, and the join back salts those
+hot groups, so one name holding a large
 share of the rows never lands whole in one task, as it would under a
 window.  Group keys match null to null, as the study's grouping does: the
 keys travel as one struct, whose equality treats null fields as equal.
@@ -24,14 +24,12 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Mapping[str,
     forming their own group, but skew-safe (see the module note).
     """
     from aulaspark.operators.skew import hot_keys_from_counts, salted_join
-    from aulaspark.session import write_table
 
     tagged = df.withColumn("__gk", F.struct(*[F.col(k) for k in keys]))
     grouped = tagged.groupBy("__gk").agg(
         *[expr.alias(name) for name, expr in aggs.items()], F.count(F.lit(1)).alias("__gn")
     )
     if salt:
-        grouped = write_table(grouped, "group-aggregates")
         hot = hot_keys_from_counts(grouped, "__gk", "__gn")
     else:
         hot = {}

@@ -2,9 +2,9 @@
 
 A single case, school or name may carry a third of all rows; a plain
 shuffle join would send all of them to one task.  ``hot_keys`` finds, with
-one partial aggregate, every key holding more rows than one shuffle
-partition's share (so at most as many keys as partitions, a bounded list),
-and how many pieces each needs.  ``salted_join`` spreads each hot key's rows
+one partial aggregate and a distributed top-k, the keys holding more than
+``MIN_HOT_ROWS`` rows (at most ``MAX_HOT_KEYS`` of them) and how many
+pieces each needs.  ``salted_join`` spreads each hot key's rows
 on the large side over that many salts and replicates the matching rows of
 the other side once per salt; all other keys join as usual.  The result is
 the same as the plain join.
@@ -18,31 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Below this many rows a key is never worth salting.
-MIN_HOT_ROWS = 10_000
+# A key with more rows than this is hot; its rows are split into pieces of
+# ROWS_PER_SALT rows, about one shuffle partition of victim rows each.
+MIN_HOT_ROWS = 1_000_000
+ROWS_PER_SALT = 500_000
+# At most this many hot keys are salted (the largest ones); the salt table
+# is broadcast, so its size stays bounded.
+MAX_HOT_KEYS = 10_000
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def hot_keys(df: DataFrame, key: str, partitions: int | None = None, min_rows: int | None = None) -> dict:
-    """Keys of ``df`` holding more rows than ``total / partitions`` (and at
-    least ``min_rows``), mapped to the number of salts each needs."""
+def hot_keys(df: DataFrame, key: str) -> dict:
+    """Keys of ``df`` holding more than ``MIN_HOT_ROWS`` rows, mapped to the
+    number of salts each needs (one partial aggregate and a top-k)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return hot_keys_from_counts(counts, key, "__n", partitions, min_rows)
+    return hot_keys_from_counts(counts, key, "__n")
 
 
-def hot_keys_from_counts(counts: DataFrame, key: str, n_col: str, partitions: int | None = None,
-                         min_rows: int | None = None) -> dict:
+def hot_keys_from_counts(counts: DataFrame, key: str, n_col: str) -> dict:
     """As ``hot_keys``, from a table of row counts per key."""
-    partitions = partitions or _partitions(counts)
-    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
-    total = counts.agg(F.sum(n_col)).first()[0] or 0
-    share = max(total / partitions, 1.0)
-    threshold = max(share, float(min_rows))
-    rows = counts.filter(F.col(n_col) > F.lit(threshold)).limit(partitions + 1).collect()
-    return {r[key]: max(2, math.ceil(r[n_col] / share)) for r in rows}
+    rows = (
+        counts.filter(F.col(n_col) > F.lit(MIN_HOT_ROWS))
+        .orderBy(F.col(n_col).desc())
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    return {r[key]: max(2, math.ceil(r[n_col] / ROWS_PER_SALT)) for r in rows}
 
 
 def _salts_table(spark, key_type: T.DataType, hot: dict) -> DataFrame:

@@ -80,16 +80,25 @@ def one_row_per_name(collapsed: DataFrame) -> DataFrame:
     return groups.first_per_group(identified, ["name_plain"], order, keep)
 
 
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled linked pairs of the study period, written once so the
+    person steps read them instead of re-running the joins."""
+    labelled = linking_plans.labelled_pairs(spark, data_dir).filter(
+        F.col("calendar").isNotNull() & F.col("school_year").isNotNull()
+    )
+    return write_table(labelled, "labelled-pairs")
+
+
 def collapse_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked, recoded victim rows collapsed over the thirteen person keys."""
-    return collapse_people(linking_plans.labelled_pairs(spark, data_dir))
+    return collapse_people(labelled_rows(spark, data_dir))
 
 
 def resolve_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, linked, school-year-labelled row per person (per name),
     written as a table."""
-    people = one_row_per_name(collapse_people(linking_plans.labelled_pairs(spark, data_dir)))
-    return write_table(people, "people")
+    collapsed = write_table(collapse_people(labelled_rows(spark, data_dir)), "collapsed-people")
+    return write_table(one_row_per_name(collapsed), "people")
 
 
 def people_per_school_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,19 @@ from aulaspark.plans import linking, victims
 from tests.compare import assert_same_rows, duck
 
 
+def test_hot_keys_are_the_largest(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 60)
+    df = spark.createDataFrame([("h",)] * 300 + [("w",)] * 101 + [("c",)] * 50, "k string")
+    assert skew.hot_keys(df, "k") == {"h": 5, "w": 2}
+
+
 def test_salted_join_equals_plain_join(spark):
     # Made-up rows: key "hot" holds most rows; "x" has no partner; a null key.
     big = spark.createDataFrame([("hot", i) for i in range(500)] + [("a", 1), ("x", 2), (None, 3)],
                                 "k string, v int")
     small = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("a", "a1"), (None, "n")], "k string, w string")
-    hot = skew.hot_keys(big, "k", partitions=8, min_rows=1)
-    assert set(hot) == {"hot"} and hot["hot"] >= 2
+    hot = {"hot": 7}
     for how in ("inner", "left"):
         got = sorted(map(tuple, skew.salted_join(big, small, "k", how, hot, [F.col("v")]).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
@@ -32,7 +38,8 @@ def test_salted_join_equals_plain_join(spark):
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
 def test_jobs_with_salting_forced(spark, odd_dir, monkeypatch, job, sql):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 7)
     calls = []
     real = skew.salted_join
 
@@ -41,11 +48,5 @@ def test_jobs_with_salting_forced(spark, odd_dir, monkeypatch, job, sql):
         return real(big, small, key, how, hot, spread_by)
 
     monkeypatch.setattr(skew, "salted_join", recording)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "400")
-    try:
-        result = job(spark, odd_dir)
-        assert_same_rows(result, duck(odd_dir), sql)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
     assert calls and max(calls) > 0
