@@ -64,7 +64,15 @@ def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame,
     query.awaitTermination()
 
 
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("COD_AMIE", "school_year").agg(F.sum("n_cases").alias("n_cases"))
+
+
 def current_case_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The counts table: one row per school and school year."""
-    rows = CommitLog(spark, table_root).committed(COUNTS_SCHEMA)
-    return rows.groupBy("COD_AMIE", "school_year").agg(F.sum("n_cases").alias("n_cases"))
+    return _sum_counts(CommitLog(spark, table_root).committed(COUNTS_SCHEMA))
+
+
+def compact_case_counts(spark: SparkSession, table_root: str) -> int | None:
+    """Fold the committed batches into one snapshot (between stream runs)."""
+    return CommitLog(spark, table_root).compact(COUNTS_SCHEMA, _sum_counts)

@@ -6,6 +6,11 @@ written to ``commits/batch_id=N``.  Readers take the batches that have a
 marker, so a batch interrupted half-way is invisible and re-running it with
 the same id replaces it: writing is idempotent and restartable.  Both
 folders are written by Spark, so any filesystem the cluster shares works.
+
+``compact`` folds every committed batch up to N into one snapshot folder
+(``snapshots/upto=N``, then its marker), after which readers take the newest
+snapshot and only the batches after it, so reads do not slow down as a
+long-running stream commits more batches.
 """
 
 from dataclasses import dataclass
@@ -57,6 +62,29 @@ class CommitLog:
         marker = self.spark.createDataFrame([(kind, first_key, last_key)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch_id={batch_id}")
 
+    def snapshots(self) -> list[int]:
+        """Batch ids covered by committed snapshots, newest first."""
+        try:
+            rows = self.spark.read.schema("kind string, upto long").json(f"{self.root}/snapshot_commits").collect()
+        except AnalysisException:
+            return []
+        return sorted({r["upto"] for r in rows}, reverse=True)
+
+    def compact(self, schema: T.StructType, reduce) -> int | None:
+        """Write ``reduce(rows)`` of everything committed as a snapshot; the
+        reduced rows must be a valid batch (summing sums, or keeping the
+        latest row, are).  Run it between stream runs.  Returns the batch id
+        the snapshot covers, or None when nothing is committed."""
+        last = self.last_commit()
+        if last is None:
+            return None
+        upto = last["batch_id"]
+        rows = reduce(self.committed(schema))
+        rows.write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={upto}")
+        marker = self.spark.createDataFrame([("snapshot", upto)], "kind string, upto long")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/snapshot_commits/upto={upto}")
+        return upto
+
     def committed(self, schema: T.StructType) -> DataFrame:
         """Rows of the committed batches since the newest snapshot, with
         their ``batch_id``."""
@@ -64,7 +92,15 @@ class CommitLog:
         last_snapshot = commits.filter(F.col("kind") == "snapshot").agg(F.max("batch_id")).first()[0]
         live = commits if last_snapshot is None else commits.filter(F.col("batch_id") >= last_snapshot)
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        if live.limit(1).count() == 0:
-            return self.spark.createDataFrame([], full)
-        rows = self.spark.read.schema(full).parquet(self.batches_path)
-        return rows.join(F.broadcast(live.select("batch_id")), "batch_id", "left_semi")
+        folded = self.snapshots()
+        if folded:
+            live = live.filter(F.col("batch_id") > folded[0])
+        out = self.spark.createDataFrame([], full)
+        if folded:
+            snap = self.spark.read.schema(schema).parquet(f"{self.root}/snapshots/upto={folded[0]}")
+            out = snap.withColumn("batch_id", F.lit(folded[0]).cast("long"))
+        if live.limit(1).count() > 0:
+            rows = self.spark.read.schema(full).parquet(self.batches_path)
+            # The marker list holds one small row per committed batch.
+            out = out.unionByName(rows.join(F.broadcast(live.select("batch_id")), "batch_id", "left_semi"))
+        return out

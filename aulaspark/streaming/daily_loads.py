@@ -73,14 +73,23 @@ def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table
     query.awaitTermination()
 
 
-def current_daily_loads(spark: SparkSession, table_root: str) -> DataFrame:
-    """Per load day: rows, distinct active records and distinct late records."""
-    rows = CommitLog(spark, table_root).committed(STATE_SCHEMA)
+def _latest_per_record(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("load_date", "ID_VICTIMA").agg(
         F.max(F.struct("batch_id", "n_rows", "active", "late")).alias("__v")
     )
+    return latest.select("load_date", "ID_VICTIMA", "__v.n_rows", "__v.active", "__v.late")
+
+
+def current_daily_loads(spark: SparkSession, table_root: str) -> DataFrame:
+    """Per load day: rows, distinct active records and distinct late records."""
+    latest = _latest_per_record(CommitLog(spark, table_root).committed(STATE_SCHEMA))
     return latest.groupBy("load_date").agg(
-        F.sum("__v.n_rows").alias("n_rows"),
-        F.sum("__v.active").cast("long").alias("n_records"),
-        F.sum("__v.late").cast("long").alias("n_late"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("active").cast("long").alias("n_records"),
+        F.sum("late").cast("long").alias("n_late"),
     )
+
+
+def compact_daily_loads(spark: SparkSession, table_root: str) -> int | None:
+    """Fold the committed batches into one snapshot (between stream runs)."""
+    return CommitLog(spark, table_root).compact(STATE_SCHEMA, _latest_per_record)
