@@ -226,8 +226,9 @@ SELECT row_number() OVER (ORDER BY year, unit) AS position, unit, year FROM {STA
 
 YEAR_DUMMIES_SQL = f"""
 WITH p AS (SELECT * FROM {STANDIN_PANEL_SQL}),
-l AS (SELECT DISTINCT year AS level FROM p WHERE year > (SELECT min(year) FROM p))
-SELECT p.unit, p.year, l.level, CASE WHEN p.year = l.level THEN 1.0 ELSE 0.0 END AS value FROM p, l
+l AS (SELECT list(DISTINCT year) FILTER (WHERE year > (SELECT min(year) FROM p)) AS levels FROM p),
+e AS (SELECT unit, year, unnest((SELECT levels FROM l)) AS level FROM p)
+SELECT unit, year, level, CASE WHEN year = level THEN 1.0 ELSE 0.0 END AS value FROM e
 """
 
 ZERO_FILLED_PANEL_SQL = f"""
@@ -238,10 +239,10 @@ FROM {STANDIN_PANEL_SQL}
 
 EVENT_DUMMIES_SQL = f"""
 WITH f AS (SELECT * FROM {ANALYSIS_FRAME_BODY_SQL}),
-k AS (SELECT DISTINCT time_aux AS k FROM f WHERE time_aux <> -1)
-SELECT f.unit, f.year, CAST(k.k AS INTEGER) AS k,
-  CASE WHEN f.time_aux = k.k AND f.D = 1 THEN 1.0 ELSE 0.0 END AS value
-FROM f, k
+l AS (SELECT list(DISTINCT time_aux) FILTER (WHERE time_aux <> -1) AS ks FROM f),
+e AS (SELECT unit, year, time_aux, D, unnest((SELECT ks FROM l)) AS k FROM f)
+SELECT unit, year, CAST(k AS INTEGER) AS k, CASE WHEN time_aux = k AND D = 1 THEN 1.0 ELSE 0.0 END AS value
+FROM e
 """
 
 DROPOUT_SUMMARY_SQL = f"""
