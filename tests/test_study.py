@@ -95,3 +95,19 @@ def test_exploratory_ols_matches_numpy(spark, small_dir):
     got = [r["value"] for r in ols]
     assert [i for i, v in enumerate(got) if v is not None] == kept
     assert [got[i] for i in kept] == pytest.approx(list(coef), rel=1e-6, abs=1e-8)
+
+
+def test_study_report_ols_matches_numpy(spark, small_dir):
+    report = study.study_report(spark, small_dir)
+    got = {(r["term"], r["statistic"]): r["value"] for r in report.filter("section = 'ols_period_effects'").collect()}
+    frame = study.treatment_features(spark, small_dir).toPandas()
+    frame = frame[frame["abandono"].notna() & frame["year"].notna()]
+    years = sorted(frame["year"].unique())
+    x = np.column_stack([np.ones(len(frame)), frame["D"].to_numpy(float)]
+                        + [(frame["year"] == y).to_numpy(float) for y in years[1:]])
+    coef, *_ = np.linalg.lstsq(x, frame["abandono"].to_numpy(float), rcond=None)
+    assert got[("D", "estimate")] == pytest.approx(coef[1], rel=1e-8)
+    assert got[("(Intercept)", "estimate")] == pytest.approx(coef[0], rel=1e-8)
+    assert got[("", "n")] == len(frame)
+    sections = {r["section"] for r in report.collect()}
+    assert sections == {"dropouts_by_treatment", "schools", "ols_period_effects", "event_study"}
