@@ -51,10 +51,12 @@ def pivot_counts(long_counts: DataFrame, keys: Sequence[str], category: str,
 
 
 def wide_counts(long_counts: DataFrame, keys: Sequence[str],
-                blocks: Sequence[tuple[str, Sequence[tuple[str, str]]]], value: str) -> DataFrame:
+                blocks: Sequence[tuple[str, Sequence[tuple[str, str]]]], value: str,
+                leading: Sequence[Column] = ()) -> DataFrame:
     """All category blocks spread into columns in one aggregate over the long
-    counts: ``blocks`` is a list of (category, [(level, column), ...])."""
-    aggs = []
+    counts: ``blocks`` is a list of (category, [(level, column), ...]);
+    ``leading`` aggregates come first."""
+    aggs = list(leading)
     for cat, levels in blocks:
         for lv, col in levels:
             hit = (F.col("category") == cat) & (F.col("level") == lv)

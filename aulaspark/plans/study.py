@@ -165,9 +165,10 @@ def build_wide_panel(people: DataFrame, registry: DataFrame, max_levels: int = 2
     spec = [(cat, [(lv, col) for lv, col in levels]) for cat, _, levels in blocks]
     extras = [(r["category"], r["level"]) for r in found if (r["category"], r["level"]) not in declared]
     spec += [(cat, [(lv, f"{EXTRA_PREFIX[cat]}{lv}")]) for cat, lv in extras]
-    totals = people.groupBy(*keys).agg(F.count(F.lit(1)).alias("NViolencia"))
-    wide = counts.wide_counts(long, keys, spec, "n")
-    per_school_year = totals.join(wide, keys, "left")
+    # Every person has exactly one victim-sex level (null included), so the
+    # people total is that block's sum and comes from the same aggregate.
+    total = F.sum(F.when(F.col("category") == "victim_sex", F.col("n"))).alias("NViolencia")
+    per_school_year = counts.wide_counts(long, keys, spec, "n", leading=[total])
     reg = linking.study_registry(registry).withColumn("amie", text.upper_code(F.col("amie")))
     on = (reg["amie"] == per_school_year["COD_AMIE"]) & (reg["anio_lectivo"] == per_school_year["school_year"])
     out = reg.join(per_school_year, on, "left").drop("COD_AMIE", "school_year")

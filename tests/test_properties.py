@@ -94,3 +94,27 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(ESTADO_CASO), EqualTo(ESTADO_CASO,1)" in text
     assert "ReadSchema: struct<CODIGO_CASO:string,ESTADO_CASO:int,FEC_INGRESO_DENUNCIA_DIST:date,ID_VICTIMA:bigint>" in text
+
+
+def test_event_study_ignores_unit_constants(spark, small_dir):
+    from aulaspark.plans import models
+
+    frame = panel.analysis_frame(spark, small_dir)
+    base = models.fit_event_study(frame)
+    shifted_frame = frame.withColumn("rate", F.col("rate") + (F.abs(F.hash("unit")) % 97) / 1000.0)
+    shifted = models.fit_event_study(shifted_frame)
+    assert shifted.fit.aliased == base.fit.aliased
+    for a, b in zip(shifted.fit.estimate, base.fit.estimate):
+        assert (a is None and b is None) or abs(a - b) <= 1e-9
+    for a, b in zip(shifted.fit.std_error, base.fit.std_error):
+        assert (a is None and b is None) or abs(a - b) <= 1e-9
+
+
+def test_wide_panel_is_one_aggregate_and_one_join(spark, small_dir):
+    from aulaspark.sources import tables
+
+    people = spark.read.parquet(study.resolve_people(spark, small_dir).inputFiles()[0].rsplit("/", 1)[0])
+    wide = study.build_wide_panel(people, tables.school_years(spark, small_dir))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    assert plan.count("Aggregate [") == 1
