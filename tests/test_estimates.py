@@ -90,3 +90,27 @@ def test_placebo_2018_reproduces_event_study(spark, small_dir):
         if not r["aliased"]:
             assert p["estimate"] == pytest.approx(r["estimate"], rel=1e-9)
             assert p["std_error"] == pytest.approx(r["std_error"], rel=1e-9)
+
+
+def test_stacked_placebo_fits_match_separate_fits(spark, small_dir):
+    """All placebo years fitted together over the stacked frame give what
+    fitting each year's frame on its own gives."""
+    from aulaspark import study
+
+    stacked = {(r["placebo_year"], r["k"]): r for r in models.placebo_year_sensitivity(spark, small_dir).collect()}
+    frame = panel.analysis_frame(spark, small_dir)
+    expected = {}
+    for p in study.PLACEBO_CANDIDATES:
+        timed = frame.withColumn(
+            "time_aux", (F.col("year") - F.coalesce(F.col("first_case_year"), F.lit(p))).cast("int")
+        )
+        one = models.fit_event_study(timed)
+        for i, k in enumerate(one.ks):
+            expected[(p, k)] = (one.fit.estimate[i], one.fit.std_error[i], one.fit.aliased[i])
+    assert set(stacked) == set(expected)
+    for key, (estimate, std_error, aliased) in expected.items():
+        got = stacked[key]
+        assert got["aliased"] == aliased
+        if not aliased:
+            assert got["estimate"] == pytest.approx(estimate, rel=1e-7, abs=1e-12)
+            assert got["std_error"] == pytest.approx(std_error, rel=1e-7, abs=1e-12)
