@@ -164,3 +164,35 @@ def test_wide_correlation_matches_numpy(spark):
                 assert got[(names[i], names[j])] is None
             else:
                 assert got[(names[i], names[j])] == pytest.approx(want[i, j], abs=1e-9)
+
+
+def test_grouped_fits_match_separate_fits(spark):
+    """Fits grouped by a model column equal one fit per model: intercept and
+    centring per model, classical errors, and a term that is collinear in
+    one model only (aliased there, estimated in the other)."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for m, n in (("a", 40), ("b", 25)):
+        for i in range(n):
+            x1 = float(rng.normal(10, 3))
+            x2 = 2.0 * x1 if m == "a" else float(rng.normal(-4, 2))
+            y = 1.5 + 0.7 * x1 - 0.3 * x2 + float(rng.normal(0, 1)) + (5.0 if m == "b" else 0.0)
+            rows.append((m, x1, x2, y))
+    rows.append(("b", None, 1.0, 2.0))  # an incomplete row, dropped
+    df = spark.createDataFrame(rows, "m string, x1 double, x2 double, y double")
+    terms = [("x1", F.col("x1")), ("x2", F.col("x2"))]
+    grouped = regression.least_squares_by(df, "m", F.col("y"), terms, units="m", materialize=False)
+    assert sorted(grouped) == ["a", "b"]
+    for m in ("a", "b"):
+        one = regression.least_squares(df.filter(F.col("m") == m), F.col("y"), terms, units="m",
+                                       materialize=False)
+        got = grouped[m]
+        assert got.aliased == one.aliased
+        assert got.n == one.n and got.rank == one.rank
+        assert got.rss == pytest.approx(one.rss, rel=1e-9)
+        for a, b in zip(got.estimate + got.std_error, one.estimate + one.std_error):
+            assert (a is None) == (b is None)
+            if a is not None:
+                assert a == pytest.approx(b, rel=1e-8, abs=1e-10)
+    assert grouped["a"].aliased == [False, False, True]
+    assert grouped["b"].aliased == [False, False, False]
