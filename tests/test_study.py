@@ -111,3 +111,61 @@ def test_study_report_ols_matches_numpy(spark, small_dir):
     assert got[("", "n")] == len(frame)
     sections = {r["section"] for r in report.collect()}
     assert sections == {"dropouts_by_treatment", "schools", "ols_period_effects", "event_study"}
+
+
+def test_treatment_features_match_pandas(spark, odd_dir):
+    """Each timing and rate column recomputed in pandas from the row's own
+    panel fields and its school's rows.  Tied school-years (repeated rows)
+    may take their running counts in either order, so ties are compared by
+    their largest value."""
+    got = study.treatment_features(spark, odd_dir).select(
+        "amie", "anio_lectivo", "NViolencia", "abandono", "no_promovidos", "total_estudiantes",
+        "anio_lectivo_ini", "year", "first_case_year", "first_index", "running", "n_cases_filled", "D",
+        "n_rows", "period_index", "time", "time_aux", "post_first", "post_aux", "drop_plus_not_promoted",
+        "rate_dropout",
+    ).toPandas()
+    assert len(got) > 0 and got["D"].sum() > 0 and got["D"].eq(0).any()
+
+    def start(label):
+        head = None if label is None else label[:4]
+        return int(head) if head is not None and len(head) == 4 and head.isdigit() else None
+
+    for amie, rows in got.groupby("amie", dropna=False):
+        recs = rows.to_dict("records")
+        years = [start(r["anio_lectivo"]) for r in recs]
+        counts = [None if pd.isna(r["NViolencia"]) else int(r["NViolencia"]) for r in recs]
+        positive = [y for y, c in zip(years, counts) if c is not None and c > 0 and y is not None]
+        present = [y - 2008 for y, c in zip(years, counts) if c is not None and y is not None]
+        first = min(positive) if positive else None
+        for r, y, c in zip(recs, years, counts):
+            assert r["anio_lectivo_ini"] == (None if r["anio_lectivo"] is None else r["anio_lectivo"][:9])
+            assert _value(r["year"]) == y
+            assert _value(r["first_case_year"]) == first
+            assert _value(r["first_index"]) == (min(present) if present else None)
+            assert r["n_cases_filled"] == (c or 0)
+            assert r["D"] == (1 if any(x is not None and x > 0 for x in counts) else 0)
+            assert r["n_rows"] == len(recs)
+            assert _value(r["period_index"]) == (None if y is None else y - 2008)
+            assert _value(r["time"]) == (None if y is None or first is None else y - first)
+            aux = None if y is None else y - (first if first is not None else 2018)
+            assert _value(r["time_aux"]) == aux
+            assert r["post_first"] == (1 if first is not None and y is not None and y >= first else 0)
+            assert r["post_aux"] == (1 if aux is not None and aux >= 0 else 0)
+            a, n, t = (_value(r[k]) for k in ("abandono", "no_promovidos", "total_estudiantes"))
+            assert _value(r["drop_plus_not_promoted"]) == (None if a is None or n is None else a + n)
+            rate = None if a is None or t is None or t == 0 else a / t
+            assert _value(r["rate_dropout"]) == (pytest.approx(rate) if rate is not None else None)
+        # Running count of the school's periods with a count, nulls first.
+        def upto(y):
+            return sum(1 for yy, c in zip(years, counts)
+                       if c is not None and (yy is None or (y is not None and yy <= y)))
+        for y in set(years):
+            tied = [int(r["running"]) for r, yy in zip(recs, years) if yy == y]
+            assert max(tied) == upto(y)
+
+
+def _value(v):
+    """A pandas cell as a plain value, missing as None."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
