@@ -169,3 +169,40 @@ def _value(v):
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
     return v.item() if hasattr(v, "item") else v
+
+
+def test_wide_panel_counts_match_pandas(spark, odd_dir):
+    """Every study-period registry row carries the number of resolved people
+    of its school and school year, in total and per declared level; cells
+    without people are null."""
+    people = study.resolve_people(spark, odd_dir).toPandas()
+    panel = study.build_school_year_panel(spark, odd_dir).toPandas()
+    registry = spark.read.parquet(f"{odd_dir}/school_years.parquet").select("anio_lectivo").toPandas()
+    kept = registry["anio_lectivo"].isna() | ~registry["anio_lectivo"].isin(preset.EXCLUDED_SCHOOL_YEARS)
+    assert len(panel) == int(kept.sum())
+
+    def level_counts(column, level):
+        hit = people[column].isna() if level is None else people[column].astype(object) == level
+        return people[hit].groupby(["COD_AMIE", "school_year"]).size().to_dict()
+
+    checks = {
+        "NViolencia": people.groupby(["COD_AMIE", "school_year"]).size().to_dict(),
+        "Victima_MUJER": level_counts("TXT_SEXO", "MUJER"),
+        "Infractor_HOMBRE": level_counts("TXT_SEXO_INFRACTOR", "HOMBRE"),
+        "Infractor_Desconoce": level_counts("TXT_SEXO_INFRACTOR", None),
+        "Victima_Con_Discapacidad": level_counts("disability", 1),
+        "SI_EXISTE_EMBARAZO": level_counts("pregnancy", 1),
+    }
+    for code, column in preset.OFFENCE_CODE_NAMES.items():
+        checks[column] = level_counts("offence_code", code)
+    assert sum(checks["NViolencia"].values()) == len(people)
+    matched = 0
+    for row in panel.to_dict("records"):
+        amie = row["amie"].upper() if isinstance(row["amie"], str) else None
+        key = (amie, row["anio_lectivo"])
+        matched += key in checks["NViolencia"]
+        for column, counts in checks.items():
+            want = counts.get(key)
+            got = _value(row[column])
+            assert got == want, (key, column, got, want)
+    assert matched > 0
