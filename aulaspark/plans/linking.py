@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aulaspark import study
 from aulaspark.functions import periods, text
 from aulaspark.operators import counts, describe, linking
 from aulaspark.sources import tables
@@ -147,21 +148,36 @@ def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct schools in the registry, in the study period, among active
-    complaints (a null code counting once) and among case counts."""
+    complaints (a null code counting once) and among case counts.
+
+    One plan: each count is a grouping by the school code followed by a row
+    count (a null code is its own group), and the three single-row results
+    meet in a union folded by one aggregate, so nothing passes through the
+    driver.
+    """
     reg = tables.school_years(spark, data_dir)
-    in_period = linking.study_registry(reg).filter(F.col("anio_lectivo").isNotNull())
+    year = F.col("anio_lectivo")
+    in_period = (year.isNotNull() & ~year.isin(*study.EXCLUDED_SCHOOL_YEARS)).cast("int")
+    per_school = reg.groupBy(text.upper_code(F.col("amie")).alias("amie")).agg(F.max(in_period).alias("__p"))
+    none = F.lit(None).cast("long")
+    registry_counts = per_school.agg(
+        F.count(F.lit(1)).alias("registry_schools"),
+        F.count_if(F.col("__p") == 1).alias("period_schools"),
+        none.alias("complaint_schools"),
+        none.alias("case_schools"),
+    )
     complaints = linking.active(tables.case_reports(spark, data_dir), "STS_ESTADO")
-    values = (
-        registry_schools(reg).count(),
-        registry_schools(in_period).count(),
-        complaints.select("COD_AMIE").distinct().count(),
-        school_year_case_counts(spark, data_dir).select("COD_AMIE").distinct().count(),
+    complaint_counts = complaints.select("COD_AMIE").distinct().agg(
+        none.alias("registry_schools"), none.alias("period_schools"),
+        F.count(F.lit(1)).alias("complaint_schools"), none.alias("case_schools"),
     )
-    schema = T.StructType(
-        [T.StructField(n, T.LongType()) for n in
-         ("registry_schools", "period_schools", "complaint_schools", "case_schools")]
+    case_counts = school_year_case_counts(spark, data_dir).select("COD_AMIE").distinct().agg(
+        none.alias("registry_schools"), none.alias("period_schools"), none.alias("complaint_schools"),
+        F.count(F.lit(1)).alias("case_schools"),
     )
-    return spark.createDataFrame([values], schema)
+    parts = registry_counts.unionByName(complaint_counts).unionByName(case_counts)
+    names = ("registry_schools", "period_schools", "complaint_schools", "case_schools")
+    return parts.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 def profile_school_codes(spark: SparkSession, data_dir: str) -> DataFrame:
