@@ -114,3 +114,26 @@ def test_stacked_placebo_fits_match_separate_fits(spark, small_dir):
         if not aliased:
             assert got["estimate"] == pytest.approx(estimate, rel=1e-7, abs=1e-12)
             assert got["std_error"] == pytest.approx(std_error, rel=1e-7, abs=1e-12)
+
+
+def test_event_study_by_calendar_matches_separate_fits(spark, odd_dir):
+    """Each calendar's fit, taken in the shared passes, equals the event
+    study fitted on that calendar's schools alone."""
+    got = {(r["calendar"], r["k"]): r for r in models.event_study_by_calendar(spark, odd_dir).collect()}
+    frame = panel.analysis_frame(spark, odd_dir)
+    calendars = linking.latest_calendar_per_school(spark, odd_dir).select(F.col("amie").alias("unit"), "calendar")
+    framed = frame.join(calendars, "unit", "inner")
+    names = sorted(r["calendar"] for r in framed.select("calendar").distinct().collect() if r["calendar"])
+    assert len(names) >= 2
+    expected = set()
+    for name in names:
+        one = models.fit_event_study(framed.filter(F.col("calendar") == name))
+        for i, k in enumerate(one.ks):
+            expected.add((name, k))
+            row = got[(name, k)]
+            assert row["aliased"] == one.fit.aliased[i]
+            assert (row["n"], row["n_clusters"]) == (one.fit.n, one.fit.n_clusters)
+            if not one.fit.aliased[i]:
+                assert row["estimate"] == pytest.approx(one.fit.estimate[i], rel=1e-7, abs=1e-12)
+                assert row["std_error"] == pytest.approx(one.fit.std_error[i], rel=1e-7, abs=1e-12)
+    assert set(got) == expected
