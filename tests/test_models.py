@@ -196,3 +196,20 @@ def test_grouped_fits_match_separate_fits(spark):
                 assert a == pytest.approx(b, rel=1e-8, abs=1e-10)
     assert grouped["a"].aliased == [False, False, True]
     assert grouped["b"].aliased == [False, False, False]
+
+
+def test_event_study_with_given_event_times_matches_dense_fit(spark, small_dir):
+    """Indicators for a chosen subset of event times (here the post-event
+    ones) match the dense fit with the same regressors."""
+    from aulaspark.operators import event_study
+
+    frame = panel.analysis_frame(spark, small_dir)
+    post = [k for k in models.fit_event_study(frame).ks if k >= 0]
+    es = event_study.event_study(frame, outcome="rate", unit="unit", event_time=F.col("time_aux"), treated="D",
+                                 second_effect=F.col("time_aux"), ks=post, materialize=False)
+    assert es.ks == post
+    rows = [r.asDict() for r in frame.filter(F.col("rate").isNotNull()).collect()]
+    kept, est, se = _dense_event_study(rows, post)
+    assert [i for i, a in enumerate(es.fit.aliased) if not a] == kept
+    assert [es.fit.estimate[i] for i in kept] == pytest.approx(list(est), rel=1e-6, abs=1e-10)
+    assert [es.fit.std_error[i] for i in kept] == pytest.approx(list(se), rel=1e-6, abs=1e-10)
