@@ -73,13 +73,15 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression of y on x by Newton steps, lightly penalised."""
+    """Logistic regression of y on x, lightly penalised, by Newton steps of
+    bounded length (labels that x separates would send full steps astray)."""
     mean, spread = x.mean(axis=0), np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
     design, w = np.column_stack([(x - mean) / spread, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
-    for _ in range(30):
+    for _ in range(60):
         p = 1 / (1 + np.exp(-design @ w))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(len(w))
-        w -= np.linalg.solve(hessian, design.T @ (p - y) + 1e-2 * w)
+        step = np.linalg.solve(hessian, design.T @ (p - y) + 1e-2 * w)
+        w -= step * min(1.0, 1.0 / max(float(np.linalg.norm(step)), 1e-12))
     return w[:-1] / spread, float(w[-1] - w[:-1] @ (mean / spread))
 
 
