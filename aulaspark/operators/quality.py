@@ -49,12 +49,13 @@ def _repeat_violations(df: DataFrame, name: str, rule: RepeatRule) -> DataFrame:
     base = df if rule.where is None else df.filter(F.coalesce(rule.where, F.lit(False)))
     cols = df.columns
     if rule.beyond_first:
-        # Every row gets an id; each group keeps its smallest id and all other
-        # rows of the group break the rule.  The keeper ids are a partial
+        # Every row gets an id, which is written with it: computed twice, ids
+        # may differ when rows come from a join.  Each group keeps its smallest
+        # id and all other rows of the group break the rule.  The keeper ids are a partial
         # aggregate and the join back is split by adaptive execution, so a
         # group of copies holding a large share of the rows is spread over
         # many tasks.
-        tagged = base.withColumn("__rid", F.monotonically_increasing_id())
+        tagged = write_table(base.withColumn("__rid", F.monotonically_increasing_id()), "numbered")
         keepers = with_group_aggregates(tagged, rule.keys, {"__keep": F.min("__rid")})
         return keepers.filter(F.col("__rid") != F.col("__keep")).select(*cols, F.lit(name).alias("rule"))
     counted = with_group_aggregates(base, rule.keys, {"__n": F.count(F.lit(1))})

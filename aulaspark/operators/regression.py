@@ -117,12 +117,13 @@ def gram_by(df: DataFrame, model: str, cols: Sequence[Column]) -> dict:
 
 def sweep_kept(cross: np.ndarray, scale: np.ndarray, tol: float = 1e-10) -> list[int]:
     """Indices of the columns kept when sweeping in order: a column whose part
-    not explained by the kept columns before it is below ``tol`` times its raw
-    sum of squares is aliased."""
+    not explained by the kept columns before it is below ``tol`` times its own
+    sum in ``cross`` is aliased, as is one that is constant but for rounding
+    (``scale`` holds the raw sums of squares)."""
     kept: list[int] = []
     for j in range(cross.shape[0]):
         sjj = cross[j, j]
-        if not np.isfinite(sjj) or sjj <= 0 or scale[j] <= 0:
+        if not np.isfinite(sjj) or sjj <= 1e-20 * scale[j] or scale[j] <= 0:
             continue
         if kept:
             a = cross[np.ix_(kept, kept)]
@@ -130,7 +131,7 @@ def sweep_kept(cross: np.ndarray, scale: np.ndarray, tol: float = 1e-10) -> list
             r = sjj - b @ np.linalg.solve(a, b)
         else:
             r = sjj
-        if r > tol * scale[j]:
+        if r > tol * sjj:
             kept.append(j)
     return kept
 

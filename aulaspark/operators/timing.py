@@ -33,9 +33,16 @@ def first_event_period(df: DataFrame, unit: str, period: str, count: str,
 def running_event_count(df: DataFrame, unit: str, period: str, count: str,
                         name: str = "running") -> DataFrame:
     """Running number of the unit's periods with a count present, up to and
-    including this period (periods with a case, not cases)."""
-    w = _unit(unit).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(F.col(count).isNotNull().cast("long")).over(w))
+    including this period (periods with a case, not cases).  Rows that repeat
+    a period share its number, and the period counts once."""
+    present = F.col(count).isNotNull()
+    first = F.row_number().over(Window.partitionBy(unit, period).orderBy(F.desc(present))) == 1
+    w = _unit(unit).orderBy(period).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        df.withColumn("__counts", (present & first).cast("long"))
+        .withColumn(name, F.sum("__counts").over(w))
+        .drop("__counts")
+    )
 
 
 def ever_treated(df: DataFrame, unit: str, count: str, filled: str = "n_cases_filled",

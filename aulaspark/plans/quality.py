@@ -20,10 +20,10 @@ def validate_victim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     complaint, filing = F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("FECHA_ING_DEN_DIST")
     rules = {
         "null_case_code": code.isNull(),
-        "bad_case_code": code.isNotNull() & ~code.rlike("^RV[0-9]{11}$"),
+        "bad_case_code": code.isNotNull() & ~code.rlike(r"^RV[0-9]{11}\z"),
         "bad_status": F.col("ESTADO_CASO").isNull() | ~F.col("ESTADO_CASO").isin(0, 1, 2),
         "bad_sex": F.col("TXT_SEXO").isNull() | ~F.col("TXT_SEXO").isin("MUJER", "HOMBRE"),
-        "bad_cedula": F.col("NUM_CEDULA").isNotNull() & ~F.col("NUM_CEDULA").rlike("^[0-9]{10}$"),
+        "bad_cedula": F.col("NUM_CEDULA").isNotNull() & ~F.col("NUM_CEDULA").rlike(r"^[0-9]{10}\z"),
         "null_name": F.col("TXT_NOM_VICTIMA").isNull() | F.col("TXT_NOM_VICTIMA").rlike("^\\s*$"),
         "no_filing_date": filing.isNull(),
         "filing_before_complaint": complaint.isNotNull() & filing.isNotNull() & (filing < complaint),
@@ -62,7 +62,7 @@ def validate_school_years(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.col("anio_lectivo")
     first = F.substring(label, 1, 4)
     second = F.substring(label, 6, 4)
-    shaped = label.rlike("^[0-9]{4}-[0-9]{4} Fin$")
+    shaped = label.rlike(r"^[0-9]{4}-[0-9]{4} Fin\z")
     well_formed = F.when(shaped, second.cast("int") - first.cast("int") == 1).otherwise(F.lit(False))
     total, notp, drop = F.col("total_estudiantes"), F.col("no_promovidos"), F.col("abandono")
     rules = {

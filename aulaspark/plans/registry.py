@@ -24,8 +24,9 @@ def registry_period_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_registry_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's column names, position by position, and their clean form."""
-    names = tables.school_years(spark, data_dir).columns
+    """The registry's column names as stored, position by position, and their
+    clean form."""
+    names = spark.read.parquet(f"{data_dir}/school_years.parquet").columns
     clean = clean_header_names(names)
     schema = T.StructType(
         [

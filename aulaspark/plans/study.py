@@ -164,7 +164,15 @@ def build_wide_panel(people: DataFrame, registry: DataFrame, max_levels: int = 2
         raise ValueError("too many category levels for a wide panel; use the long category counts")
     spec = [(cat, [(lv, col) for lv, col in levels]) for cat, _, levels in blocks]
     extras = [(r["category"], r["level"]) for r in found if (r["category"], r["level"]) not in declared]
-    spec += [(cat, [(lv, f"{EXTRA_PREFIX[cat]}{lv}")]) for cat, lv in extras]
+    # Spark takes names that differ only by case for one, so later ones get a number.
+    taken = {name.lower() for _, levels in spec for _, name in levels} | {c.lower() for c in registry.columns}
+    for cat, lv in extras:
+        name, n = f"{EXTRA_PREFIX[cat]}{lv}", 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{EXTRA_PREFIX[cat]}{lv}_{n}"
+        taken.add(name.lower())
+        spec.append((cat, [(lv, name)]))
     # Every person has exactly one victim-sex level (null included), so the
     # people total is that block's sum and comes from the same aggregate.
     total = F.sum(F.when(F.col("category") == "victim_sex", F.col("n"))).alias("NViolencia")

@@ -9,13 +9,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the declared schema when known.
 
     The declared schema fixes column order and types up front, so nothing is
-    inferred and a file with an extra or retyped column fails loudly instead
-    of changing the plan.
+    inferred.  Spark would fill a declared column that the file lacks with
+    nulls; here that is an error.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
+        stored = {c.lower() for c in spark.read.parquet(path).columns}
+        missing = [c for c in schema.fieldNames() if c.lower() not in stored]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {missing}")
         reader = reader.schema(schema)
     return reader.parquet(path)
 

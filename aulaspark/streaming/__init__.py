@@ -1,11 +1,2 @@
-"""Incremental jobs over victim rows as the case system loads them."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def event_time(local_ts: Column) -> Column:
-    """A wall-clock timestamp without time zone as an event-time timestamp
-    holding the same wall-clock value in UTC, so that watermarks apply and
-    one-day windows line up with calendar dates in any session time zone."""
-    return F.to_utc_timestamp(local_ts.cast("timestamp"), F.current_timezone())
+"""Tables kept current from deliveries, and Structured Streaming jobs over victim
+rows as they are loaded."""

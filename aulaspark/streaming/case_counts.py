@@ -2,13 +2,11 @@
 
 Victim rows arrive as files in load order.  Each micro-batch is linked to
 the (static) active complaints and school calendars and labelled with its
-school year; a watermark on the load timestamp bounds the state that drops
-repeated (record, school) pairs, since a record's copies share one load
-timestamp.  Each batch's new distinct pairs are counted per school and
+school year.  Repeated (record, school) pairs are dropped, however late they
+come, so all pairs seen are kept as state.  Each batch's new distinct pairs are counted per school and
 school year and appended to a commit log keyed by the batch id, so a batch
 re-run after a failure replaces its own output; the current counts are the
-sums over committed batches.  Rows loaded years after their complaint still
-count: lateness against the complaint plays no part in the watermark.
+sums over committed batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,6 @@ from pyspark.sql import types as T
 from aulaspark import schemas
 from aulaspark.functions import periods
 from aulaspark.operators import linking
-from aulaspark.streaming import event_time
 from aulaspark.streaming.commit_log import CommitLog
 
 COUNTS_SCHEMA = T.StructType(
@@ -31,8 +28,7 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame, registry: DataFrame,
-                    checkpoint: str, table_root: str, files_per_batch: int | None = None,
-                    watermark: str = "30 days") -> None:
+                    checkpoint: str, table_root: str, files_per_batch: int | None = None) -> None:
     """Process every victim-row file now in ``source_dir`` and stop."""
     reader = spark.readStream.schema(schemas.VICTIM_ROWS)
     if files_per_batch:
@@ -43,12 +39,9 @@ def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame,
     labelled = pairs.select(
         "ID_VICTIMA",
         "COD_AMIE",
-        event_time(F.col("FECHA_CARGA")).alias("__loaded"),
         periods.school_year_label(F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("calendar")).alias("school_year"),
     ).filter(F.col("school_year").isNotNull())
-    distinct_pairs = labelled.withWatermark("__loaded", watermark).dropDuplicatesWithinWatermark(
-        ["ID_VICTIMA", "COD_AMIE"]
-    )
+    distinct_pairs = labelled.dropDuplicates(["ID_VICTIMA", "COD_AMIE"])
     log = CommitLog(spark, table_root)
 
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,8 @@
 """Rows and distinct records loaded per day, as victim rows stream in.
 
-A one-day event-time window on the load timestamp, keyed also by record id,
-counts each record's rows, whether it is active and whether its complaint
-is a year or more older than the load day.  The watermark lets Spark drop a
-day's state once it is complete.  Updated (day, record) rows of each
+Each record's rows are counted per load day, with whether it is active and
+whether its complaint is a year or more older than that day.  A delivery may
+come late by any time, so the state of all days is kept.  Updated (day, record) rows of each
 micro-batch go to a commit log; the report keeps the latest value per
 (day, record) and sums per day, so restarts neither lose nor double-count.
 """
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aulaspark import schemas
-from aulaspark.streaming import event_time
 from aulaspark.streaming.commit_log import CommitLog
 
 STATE_SCHEMA = T.StructType(
@@ -28,7 +26,7 @@ STATE_SCHEMA = T.StructType(
 
 
 def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                    files_per_batch: int | None = None, watermark: str = "2 days") -> None:
+                    files_per_batch: int | None = None) -> None:
     """Process every victim-row file now in ``source_dir`` and stop."""
     reader = spark.readStream.schema(schemas.VICTIM_ROWS)
     if files_per_batch:
@@ -36,17 +34,14 @@ def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table
     stream = reader.parquet(source_dir)
     load_day = F.to_date(F.col("FECHA_CARGA"))
     rows = stream.select(
-        event_time(F.col("FECHA_CARGA")).alias("__loaded"),
         load_day.alias("load_date"),
         "ID_VICTIMA",
         (F.col("ESTADO_CASO") == 1).cast("int").alias("active"),
         (F.datediff(load_day, F.col("FEC_INGRESO_DENUNCIA_DIST")) >= 365).cast("int").alias("late"),
     )
     per_record = (
-        rows.withWatermark("__loaded", watermark)
-        .groupBy(F.window("__loaded", "1 day"), "ID_VICTIMA")
+        rows.groupBy("load_date", "ID_VICTIMA")
         .agg(
-            F.max("load_date").alias("load_date"),
             F.count(F.lit(1)).alias("n_rows"),
             F.max("active").alias("active"),
             F.max("late").alias("late"),

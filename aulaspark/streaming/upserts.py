@@ -5,8 +5,9 @@ applied in key order, a few at a time, each commit holding the latest row
 per record id among its batches.  The current table is the latest row per
 id over the committed deltas, ordered by the load timestamp and then the
 commit, so re-applying an old delivery never brings back an older row.
-Applying resumes after the last committed batch key; every commit is
-idempotent (see ``commit_log``).  A snapshot commit compacts the deltas so
+How many rows each batch key had when it was applied is logged too, and a key
+that has more since is applied again, so a delivery may come for any date at any
+time; every commit is idempotent (see ``commit_log``).  A snapshot commit compacts the deltas so
 reads stay cheap.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 from aulaspark.streaming.commit_log import CommitLog
 
+APPLIED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
+
 
 def _latest_per_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in cols]).alias("row"))
@@ -30,6 +33,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: str, schema: T.StructType):
         self.log = CommitLog(spark, root)
+        self.applied = CommitLog(spark, f"{root}/applied")
         self.spark = spark
         self.key = key
         self.order = order
@@ -47,19 +51,25 @@ class KeyedTable:
         returns the number of commits made.  ``stop_after_commits`` stops
         early (the next call resumes)."""
         last = self.log.last_commit()
-        done_key = None if last is None else last["last_key"]
-        keyed = deliveries.withColumn("__batch", batch.cast("string"))
-        pending = keyed.select("__batch").distinct()
-        if done_key is not None:
-            pending = pending.filter(F.col("__batch") > F.lit(done_key))
-        keys = sorted(r[0] for r in pending.collect())
+        keyed = deliveries.withColumn("__batch", batch.cast("string")).filter(F.col("__batch").isNotNull())
+        pending = keyed.groupBy("__batch").count()
+        last_applied = self.applied.last_commit()
+        if last_applied is not None:
+            done = self.applied.committed(APPLIED_SCHEMA).groupBy("key").agg(F.max_by("n", "batch_id").alias("n"))
+            pending = pending.join(done, F.col("__batch") == F.col("key"), "left").filter("n is null or n != count")
+        sizes = {r["__batch"]: r["count"] for r in pending.collect()}
+        keys = sorted(sizes)
+        applied_id = 0 if last_applied is None else last_applied["batch_id"] + 1
         next_id = 0 if last is None else last["batch_id"] + 1
         made = 0
         for start in range(0, len(keys), batches_per_commit):
             chunk = keys[start:start + batches_per_commit]
-            rows = keyed.filter(F.col("__batch").between(chunk[0], chunk[-1]))
+            rows = keyed.filter(F.col("__batch").isin(chunk))
             delta = _latest_per_key(rows, self.key, [self.order], self.columns)
             self.log.write_batch(delta, next_id, "delta", chunk[0], chunk[-1])
+            counted = self.spark.createDataFrame([(k, sizes[k]) for k in chunk], APPLIED_SCHEMA)
+            self.applied.write_batch(counted, applied_id, "delta", chunk[0], chunk[-1])
+            applied_id += 1
             next_id += 1
             made += 1
             if compact_every and made % compact_every == 0:

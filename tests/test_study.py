@@ -115,9 +115,7 @@ def test_study_report_ols_matches_numpy(spark, small_dir):
 
 def test_treatment_features_match_pandas(spark, odd_dir):
     """Each timing and rate column recomputed in pandas from the row's own
-    panel fields and its school's rows.  Tied school-years (repeated rows)
-    may take their running counts in either order, so ties are compared by
-    their largest value."""
+    panel fields and its school's rows."""
     got = study.treatment_features(spark, odd_dir).select(
         "amie", "anio_lectivo", "NViolencia", "abandono", "no_promovidos", "total_estudiantes",
         "anio_lectivo_ini", "year", "first_case_year", "first_index", "running", "n_cases_filled", "D",
@@ -155,13 +153,10 @@ def test_treatment_features_match_pandas(spark, odd_dir):
             assert _value(r["drop_plus_not_promoted"]) == (None if a is None or n is None else a + n)
             rate = None if a is None or t is None or t == 0 else a / t
             assert _value(r["rate_dropout"]) == (pytest.approx(rate) if rate is not None else None)
-        # Running count of the school's periods with a count, nulls first.
-        def upto(y):
-            return sum(1 for yy, c in zip(years, counts)
-                       if c is not None and (yy is None or (y is not None and yy <= y)))
+        # Distinct periods with a count so far, nulls first; repeated periods agree.
         for y in set(years):
-            tied = [int(r["running"]) for r, yy in zip(recs, years) if yy == y]
-            assert max(tied) == upto(y)
+            so_far = {yy for yy, c in zip(years, counts) if c is not None and (yy is None or (y is not None and yy <= y))}
+            assert {int(r["running"]) for r, yy in zip(recs, years) if yy == y} == {len(so_far)}
 
 
 def _value(v):
