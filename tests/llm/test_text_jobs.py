@@ -98,7 +98,8 @@ def test_near_duplicates_match_all_pairs(spark, odd, monkeypatch):
 
 def test_models_learn_and_take_odd_texts(spark, odd):
     random.seed(2)
-    text = lambda letters: " ".join("".join(random.choices(letters, k=4)) for _ in range(40))
+    known = {letters: ["".join(random.choices(letters, k=6)) for _ in range(30)] for letters in ("abcde", "vwxyzé")}
+    text = lambda letters: " ".join(random.choices(known[letters], k=40))
     rows = [(text("abcde"), "x", 1) for _ in range(80)] + [(text("vwxyzé").upper(), "y", 0) for _ in range(80)] + [(None, "x", 1), ("abc", None, None)]
     labelled = spark.createDataFrame(rows, "text string, lang string, quality int")
     model = train_language_model(labelled)
@@ -111,8 +112,8 @@ def test_models_learn_and_take_odd_texts(spark, odd):
     judge = train_quality_model(labelled)
     scores = score_quality(labelled, judge, ["quality", "text"]).dropna().collect()
     assert sum((r.score > 0.5) == r.quality for r in scores) >= 155
-    for known in (judge, train_quality_model(labelled.limit(0))):
-        assert all(0 <= r.score <= 1 for r in score_quality(odd, known, ["doc_id"]).collect())
+    for model in (judge, train_quality_model(labelled.limit(0))):
+        assert all(0 <= r.score <= 1 for r in score_quality(odd, model, ["doc_id"]).collect())
 
 
 def test_likelihoods_match_counts_and_prefer_what_was_seen(spark, odd):
