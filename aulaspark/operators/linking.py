@@ -1,6 +1,6 @@
 """Cleaning and linking of victim rows to complaints and schools."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark import study
@@ -77,18 +77,14 @@ def latest_calendar(registry: DataFrame) -> DataFrame:
 
     Schools are keyed by the upper-cased code.  The latest year is the
     greatest label in binary order, a null year counting lowest; among rows of
-    that year a non-null calendar wins, then the smallest.  A school has one
-    row per year, so the per-school window is bounded by the number of years.
+    that year a non-null calendar wins, then the smallest.  Both steps are
+    partial aggregates, so repeated rows of one school never meet in a task.
     """
-    r = registry.select(
-        text.upper_code(F.col("amie")).alias("amie"),
-        F.col("anio_lectivo").alias("latest_year"),
-        F.col("regimen_escolar").alias("calendar"),
-    )
-    w = Window.partitionBy("amie").orderBy(
-        F.col("latest_year").desc_nulls_last(), F.col("calendar").asc_nulls_last()
-    )
-    return r.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    per_year = registry.groupBy(
+        text.upper_code(F.col("amie")).alias("amie"), F.col("anio_lectivo").alias("latest_year")
+    ).agg(F.min("regimen_escolar").alias("calendar"))
+    latest = per_year.groupBy("amie").agg(F.max(F.struct("latest_year", "calendar")).alias("__latest"))
+    return latest.select("amie", "__latest.latest_year", "__latest.calendar")
 
 
 def assign_school_year(pairs: DataFrame, calendars: DataFrame) -> DataFrame:
