@@ -37,19 +37,6 @@ def category_counts(df: DataFrame, keys: Sequence[str], id_col: str | None,
     return long.groupBy(*keys, "category", "level").agg(F.count_distinct(id_col).alias(name))
 
 
-def pivot_counts(long_counts: DataFrame, keys: Sequence[str], category: str,
-                 levels: Sequence[tuple[str, str]], value: str) -> DataFrame:
-    """Spread the long counts of one category into one column per level.
-
-    ``levels`` pairs a level with its output column name.  Cells without a
-    count stay null (no zero fill).  One aggregate, no pivot-discovery job.
-    """
-    sub = long_counts.filter(F.col("category") == category)
-    return sub.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("level") == lv, F.col(value))).alias(col) for lv, col in levels]
-    )
-
-
 def wide_counts(long_counts: DataFrame, keys: Sequence[str],
                 blocks: Sequence[tuple[str, Sequence[tuple[str, str]]]], value: str,
                 leading: Sequence[Column] = ()) -> DataFrame:

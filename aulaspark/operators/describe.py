@@ -1,7 +1,5 @@
 """Descriptive summaries: table shapes, key profiles, grouped statistics."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,19 +59,3 @@ def group_summary(df: DataFrame, by: str, y: str, unit: str) -> DataFrame:
         F.when(F.count(y) >= 2, F.stddev_samp(y)).alias("sd_y"),
         F.count_distinct(unit).alias("n_units"),
     )
-
-
-def count_units(df: DataFrame, col: str, null_is_value: bool = True) -> DataFrame:
-    """Distinct values of ``col``; with ``null_is_value`` a null counts once."""
-    if null_is_value:
-        return df.select(col).distinct().agg(F.count(F.lit(1)).alias("n"))
-    return df.agg(F.count_distinct(col).alias("n"))
-
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def long_form(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Unpivot ``cols`` into (name, value) rows beside ``keys``."""
-    return df.unpivot(list(keys), list(cols), name_col, value_col)

@@ -33,8 +33,8 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Mapping[str,
         hot = hot_keys_from_counts(grouped, "__gk", "__gn")
     else:
         hot = {}
-    spread = [F.monotonically_increasing_id()]
-    joined = salted_join(tagged, grouped.drop("__gn"), "__gk", "left", hot, spread)
+    # Salts come from the rows themselves, so a task that is run again deals them alike.
+    joined = salted_join(tagged, grouped.drop("__gn"), "__gk", "left", hot, [F.col(c) for c in df.columns])
     return joined.drop("__gk")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulaspark import study
-from aulaspark.functions import periods, recode, text
+from aulaspark.functions import recode, text
 
 
 def active(df: DataFrame, status_col: str) -> DataFrame:
@@ -65,7 +65,7 @@ def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame |
         c = c.join(cal, c["COD_AMIE"] == cal["__amie"], "left").drop("__amie")
     if hot is None:
         hot = hot_keys(v.select("CODIGO_CASO"), "CODIGO_CASO")
-    pairs = salted_join(v, c, "CODIGO_CASO", "inner", hot, [F.col("ID_VICTIMA"), F.monotonically_increasing_id()])
+    pairs = salted_join(v, c, "CODIGO_CASO", "inner", hot, [F.col(c) for c in v.columns])
     return pairs.withColumn(
         "offence_code",
         recode.fallback_recode(F.col("filed_offence_code"), F.col("DELITO_FISCALIA")),
@@ -87,30 +87,6 @@ def latest_calendar(registry: DataFrame) -> DataFrame:
     return latest.select("amie", "__latest.latest_year", "__latest.calendar")
 
 
-def assign_school_year(pairs: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Label each distinct (victim record, school) with the school year of the
-    complaint under the school's latest calendar.
-
-    The calendar is matched on the stored school code exactly (a lower-case
-    code matches nothing).  Rows whose school year cannot be assigned keep a
-    null label.
-    """
-    per_school = pairs.select("ID_VICTIMA", "COD_AMIE", "FEC_INGRESO_DENUNCIA_DIST").dropDuplicates(
-        ["ID_VICTIMA", "COD_AMIE"]
-    )
-    cal = calendars.select(F.col("amie").alias("__amie"), "calendar")
-    labelled = per_school.join(cal, per_school["COD_AMIE"] == cal["__amie"], "left").drop("__amie")
-    return labelled.select(
-        "ID_VICTIMA",
-        "COD_AMIE",
-        "calendar",
-        F.col("FEC_INGRESO_DENUNCIA_DIST").alias("complaint_date"),
-        periods.school_year_label(F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("calendar")).alias(
-            "school_year"
-        ),
-    )
-
-
 def study_registry(registry: DataFrame) -> DataFrame:
     """Registry rows of the study period: excluded school years are removed,
     rows with a null year stay (a null is not one of the excluded labels)."""

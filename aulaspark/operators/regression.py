@@ -39,9 +39,6 @@ from aulaspark.operators import distributions
 from aulaspark.session import write_table
 
 NARROW_GRAM = 12
-# A grouped fit solves one small system per model on the driver; the number
-# of models is capped so that what reaches the driver stays bounded.
-MAX_MODELS = 200
 MODEL = "__model"
 
 
@@ -69,15 +66,13 @@ def gram_by(df: DataFrame, model: str, cols: Sequence[Column]) -> dict:
             for i in range(k)
             for j in range(i, k)
         ]
-        for row in df.select(F.col(model), *named).groupBy(model).agg(*aggs).limit(MAX_MODELS + 1).collect():
+        for row in df.select(F.col(model), *named).groupBy(model).agg(*aggs).collect():
             g = np.zeros((k, k))
             for i in range(k):
                 for j in range(i, k):
                     v = row[f"g{i}_{j}"]
                     g[i, j] = g[j, i] = 0.0 if v is None else v
             out[row[model]] = g
-        if len(out) > MAX_MODELS:
-            raise ValueError(f"more than {MAX_MODELS} models")
         return out
     model_type = df.schema[model].dataType
     schema = T.StructType(
@@ -106,12 +101,9 @@ def gram_by(df: DataFrame, model: str, cols: Sequence[Column]) -> dict:
 
     parts = df.select(F.col(model).alias("m"), *named).mapInPandas(partial_gram, schema)
     summed = parts.groupBy("m", "i", "j").agg(F.sum("v").alias("v"))
-    limit = (MAX_MODELS + 1) * k * (k + 1) // 2
-    for r in summed.limit(limit).collect():
+    for r in summed.collect():
         g = out.setdefault(r["m"], np.zeros((k, k)))
         g[r["i"], r["j"]] = g[r["j"], r["i"]] = r["v"]
-    if len(out) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models")
     return out
 
 
@@ -284,9 +276,9 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
         *[F.sum(F.col(x) * F.col(x)).alias(f"s{x}") for x in xs],
         *([F.count_distinct(cluster).alias("G")] if cluster else []),
         *([F.count_distinct(units).alias("U")] if units else []),
-    ).limit(MAX_MODELS + 1).collect()
-    if len(first_rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models")
+        # The number of absorbed unit effects, for the degrees of freedom.
+        *([F.count_distinct(absorb).alias("A")] if absorb and not cluster else []),
+    ).collect()
     first = {r[MODEL]: r for r in first_rows}
     models = sorted(first, key=lambda m: (m is None, m))
     centre = intercept and not absorb
@@ -406,7 +398,7 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
             vcov = correction * a_inv @ meat @ a_inv if kept else np.zeros((0, 0))
             dof = g - 1
         else:
-            dof = n - rank
+            dof = n - rank - (first[m]["A"] if absorb else 0)
             sigma2 = rss / dof if dof > 0 else math.nan
             vcov = sigma2 * a_inv if kept else np.zeros((0, 0))
             if centre:
@@ -443,12 +435,10 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
     return fits
 
 
-def level_values(df: DataFrame, col: str, cap: int = 200) -> list:
-    """Sorted distinct non-null values of a factor column, refusing more than
-    ``cap`` levels (a factor with that many levels belongs in ``absorb``)."""
-    rows = df.select(col).filter(F.col(col).isNotNull()).distinct().limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"{col} has more than {cap} levels")
+def level_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values of a factor column.  Each becomes a
+    term of the design (a factor with very many belongs in ``absorb``)."""
+    rows = df.select(col).filter(F.col(col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -9,6 +9,8 @@ scripts read.  ``treatment_features`` adds the timing columns to that
 panel and ``study_report`` fits the study's models on it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,14 +72,18 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per_name(collapsed: DataFrame) -> DataFrame:
+def one_row_per_person(collapsed: DataFrame, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
     """Drop people without a filing date, prefer rows with a national ID
-    within each name, then keep the first row per name in key order."""
+    within each name, then keep the first row per ``keys`` in key order.
+
+    By name alone, people who share a name become one; by ``PERSON`` (name and
+    national ID) they stay apart.
+    """
     dated = collapsed.filter(F.col("filing_date").isNotNull())
     identified = groups.prefer_identified(dated, ["name_plain"], "NUM_CEDULA")
-    order = [k for k in study.PERSON_KEYS if k != "name_plain"]
-    keep = [c for c in identified.columns if c != "name_plain"]
-    return groups.first_per_group(identified, ["name_plain"], order, keep)
+    order = [k for k in study.PERSON_KEYS if k not in keys]
+    keep = [c for c in identified.columns if c not in keys]
+    return groups.first_per_group(identified, keys, order, keep)
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +100,11 @@ def collapse_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_people(labelled_rows(spark, data_dir))
 
 
-def resolve_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned, linked, school-year-labelled row per person (per name),
-    written as a table."""
+def resolve_people(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
+    """One cleaned, linked, school-year-labelled row per person (see
+    ``one_row_per_person`` for ``keys``), written as a table."""
     collapsed = write_table(collapse_people(labelled_rows(spark, data_dir)), "collapsed-people")
-    return write_table(one_row_per_name(collapsed), "people")
+    return write_table(one_row_per_person(collapsed, keys), "people")
 
 
 def people_per_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ EXTRA_PREFIX = {
 }
 
 
-def build_wide_panel(people: DataFrame, registry: DataFrame, max_levels: int = 200) -> DataFrame:
+def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows of the study period with the people counts spread into
     one column per category level.
 
@@ -156,12 +162,8 @@ def build_wide_panel(people: DataFrame, registry: DataFrame, max_levels: int = 2
     long = counts.category_counts(people, keys, None, {cat: col for cat, col, _ in blocks}, name="n")
     long = write_table(long, "panel-counts")
     declared = {(cat, lv) for cat, _, levels in blocks for lv, _ in levels}
-    found = (
-        long.select("category", "level").distinct().orderBy("category", "level").limit(max_levels * len(blocks) + 1)
-        .collect()
-    )
-    if len(found) > max_levels * len(blocks):
-        raise ValueError("too many category levels for a wide panel; use the long category counts")
+    # Each level is a column of the panel, however many there are.
+    found = long.select("category", "level").distinct().orderBy("category", "level").collect()
     spec = [(cat, [(lv, col) for lv, col in levels]) for cat, _, levels in blocks]
     extras = [(r["category"], r["level"]) for r in found if (r["category"], r["level"]) not in declared]
     # Spark takes names that differ only by case for one, so later ones get a number.
@@ -183,11 +185,16 @@ def build_wide_panel(people: DataFrame, registry: DataFrame, max_levels: int = 2
     return out
 
 
+def school_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide school-by-year panel, written as a table for later steps."""
+    people = resolve_people(spark, data_dir)
+    return write_table(build_wide_panel(people, tables.school_years(spark, data_dir)), "panel")
+
+
 def build_school_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide school-by-year panel file (delimited text with header)
     and return it as read back."""
-    people = resolve_people(spark, data_dir)
-    wide = build_wide_panel(people, tables.school_years(spark, data_dir))
+    wide = school_year_panel(spark, data_dir)
     path = new_table_path(spark, "panel-csv")
     schema = wide.schema
     delimited.write_delimited(wide, path)
@@ -211,7 +218,7 @@ def add_treatment_features(panel: DataFrame, unit: str = "amie", label: str = "a
 
 def treatment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study panel with its treatment features, written as a table."""
-    return write_table(add_treatment_features(build_school_year_panel(spark, data_dir)), "study-frame")
+    return write_table(add_treatment_features(school_year_panel(spark, data_dir)), "study-frame")
 
 
 REPORT = T.StructType(
@@ -263,10 +270,10 @@ EXPLORATORY_RESPONSE = 23
 
 
 def exploratory_correlation_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-fill the written panel, take its columns 22-26 and 36-52, correlate
-    them and regress column 23 (dropouts) on the other 21.  Returns the
-    coefficient table followed by the correlations, in long form."""
-    panel = build_school_year_panel(spark, data_dir)
+    """Zero-fill the panel, take its columns 22-26 and 36-52, correlate them
+    and regress column 23 (dropouts) on the other 21.  Returns the estimates,
+    their standard errors, t and p values, then the correlations, in long form."""
+    panel = school_year_panel(spark, data_dir)
     filled = columns.fill_zero(panel, text=True)
     chosen = columns.select_positions(filled, EXPLORATORY_POSITIONS)
     names = chosen.columns
@@ -274,7 +281,8 @@ def exploratory_correlation_ols(spark: SparkSession, data_dir: str) -> DataFrame
     response = EXPLORATORY_POSITIONS.index(EXPLORATORY_RESPONSE)
     terms = [(names[i], F.col(f"v{i}")) for i in range(len(names)) if i != response]
     fit = regression.least_squares(safe, F.col(f"v{response}"), terms, materialize=False)
-    rows = [("ols", t, "", fit.estimate[i]) for i, t in enumerate(fit.terms)]
+    summary = {"ols": fit.estimate, "ols_std_error": fit.std_error, "ols_t_value": fit.t_value, "ols_p_value": fit.p_value}
+    rows = [(result, t, "", values[i]) for result, values in summary.items() for i, t in enumerate(fit.terms)]
     corr = correlation.correlation_matrix(safe, [f"v{i}" for i in range(len(names))]).collect()
     rows += [("correlation", names[int(r["x"][1:])], names[int(r["z"][1:])], r["corr"]) for r in corr]
     schema = T.StructType(

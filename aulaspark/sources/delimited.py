@@ -36,15 +36,23 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("errorifexists").options(**opts).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | None, sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None, sep: str = ",", missing: str = "",
+                   encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """Read a delimited text folder with its declared schema.
 
     Values that do not parse under the schema fail the read rather than
     silently becoming null.  With ``schema=None`` types are inferred, at the
     cost of an extra pass over the files; identifiers with leading zeros
     then need a declared schema to survive.
+
+    Fields that hold ``missing`` (such as ``NA``) are null, as empty ones are.
+    Without ``multi_line`` no field may hold a line break, and Spark can split
+    large files among tasks.
     """
-    opts = dict(OPTIONS, sep=sep, multiLine="true", mode="FAILFAST")
+    opts = dict(
+        OPTIONS, sep=sep, nullValue=missing, emptyValue=missing, encoding=encoding,
+        multiLine=str(multi_line).lower(), mode="FAILFAST",
+    )
     reader = spark.read.options(**opts)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)

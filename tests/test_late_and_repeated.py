@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from aulaspark.operators.regression import sweep_kept
 from aulaspark.operators.timing import running_event_count
 from aulaspark.plans import quality
-from aulaspark.sources import tables
+from aulaspark.sources import delimited, tables
 from aulaspark.streaming.daily_loads import current_daily_loads, run_daily_loads
 from aulaspark.streaming.upserts import KeyedTable
 
@@ -76,3 +76,12 @@ def test_missing_columns_are_an_error(spark, small_dir):
     tables.school_years(spark, small_dir).withColumnRenamed("abandono", "dropouts").write.parquet(f"{root}/school_years.parquet")
     with pytest.raises(ValueError, match="abandono"):
         tables.school_years(spark, root)
+
+
+def test_text_files_may_mark_missing_values_and_use_another_encoding(spark):
+    root = tempfile.mkdtemp(prefix="aulaspark-text-")
+    with open(f"{root}/a.csv", "w", encoding="ISO-8859-1") as f:
+        f.write("name;n\nÑandú;NA\nNA;3\n;4\n")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
+    read = delimited.read_delimited(spark, root, schema, sep=";", missing="NA", encoding="ISO-8859-1", multi_line=False)
+    assert {tuple(r) for r in read.collect()} == {("Ñandú", None), (None, 3), (None, 4)}

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulaspark.operators import describe, quantiles, regression
+from aulaspark.operators import describe, distributions, event_study, quantiles, regression
 from aulaspark.plans import models, panel
 
 # Four made-up schools over three years: two first report a case in 2018.
@@ -139,12 +139,44 @@ def test_period_effects_match_numpy(spark, small_dir):
 
 
 def test_exact_quantiles_by_selection_match_numpy(spark):
-    values = [float((i * 7919) % 1000) / 7.0 for i in range(5000)] + [3.0] * 50
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
-    got = quantiles.exact_quantiles(df, "x", probs, max_collect=300, accuracy=100)
-    want = [float(np.quantile(values, p)) for p in probs]
-    assert got == pytest.approx(want, abs=1e-12)
+    spread = [float((i * 7919) % 1000) / 7.0 for i in range(5000)]
+    for values in (spread + [3.0] * 50, spread[:1000] + [3.0] * 4000, [1.0], [2.0] * 9):
+        df = spark.createDataFrame([(v,) for v in [*values, None, math.nan]], "x double").repartition(5)
+        got = quantiles.exact_quantiles(df, "x", probs, accuracy=100)
+        want = [float(np.quantile(values, p)) for p in probs]
+        assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_event_study_with_classical_errors_matches_a_dense_fit(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for u in range(30):
+        first = 2012 + u % 4 if u % 3 else None
+        rows += [(u, y, y - (first or 2014), int(first is not None), float(rng.normal())) for y in range(2010, 2018)]
+    df = spark.createDataFrame(rows, "unit int, year int, t int, treated int, y double")
+    fit = event_study.event_study(
+        df, outcome="y", unit="unit", event_time=F.col("t"), treated="treated", second_effect=F.col("year"),
+        ks=[0, 1, 2], clustered=False,
+    ).fit
+    dense = np.array([
+        [float(u == v) for v in range(30)] + [float(year == v) for v in range(2011, 2018)] + [float(d and t == k) for k in (0, 1, 2)]
+        for u, year, t, d, _ in rows
+    ])
+    y = np.array([r[-1] for r in rows])
+    beta = np.linalg.lstsq(dense, y, rcond=None)[0]
+    sigma2 = np.sum((y - dense @ beta) ** 2) / (len(y) - dense.shape[1])
+    errors = np.sqrt(np.diag(sigma2 * np.linalg.inv(dense.T @ dense)))
+    assert fit.estimate == pytest.approx(list(beta[-3:]), rel=1e-8)
+    assert fit.std_error == pytest.approx(list(errors[-3:]), rel=1e-8)
+    assert fit.n_clusters is None
+
+
+def test_t_distribution_matches_published_table_values():
+    # Two-sided 5% points of Student's t for 1, 10 and 30 degrees of freedom.
+    for dof, point in ((1, 12.706), (10, 2.228), (30, 2.042)):
+        assert distributions.t_quantile(0.975, dof) == pytest.approx(point, abs=6e-4)
+        assert distributions.t_two_sided_p(point, dof) == pytest.approx(0.05, abs=1e-4)
 
 
 def test_wide_correlation_matches_numpy(spark):

@@ -35,7 +35,7 @@ def test_people_collapse_to_one_row_per_name(spark):
     )
     for parts in (1, 3, 7):
         df = spark.createDataFrame(rows, schema).repartition(parts)
-        people = study.one_row_per_name(study.collapse_people(df))
+        people = study.one_row_per_person(study.collapse_people(df))
         got = {
             r["name_plain"]: (r["NUM_CEDULA"], r["COD_AMIE"], r["school_year"][:4], r["support_plan"],
                               r["offence_code"], r["filing_date"])
@@ -46,6 +46,8 @@ def test_people_collapse_to_one_row_per_name(spark):
             "B": (None, "X1", "2018", 0, "0", D(2018, 12, 1)),
             "D": ("003", "X3", "2020", 0, "2", D(2020, 10, 1)),
         }
+        apart = study.one_row_per_person(study.collapse_people(df), study.PERSON).select(*study.PERSON)
+        assert {tuple(r) for r in apart.collect()} == {("A", "001"), ("B", None), ("D", "003"), ("D", "004")}
 
 
 def test_null_keys_form_one_group(spark):
