@@ -6,6 +6,10 @@ one tree meets in another.  The trees are fitted on a bounded sample; every
 vector is then sent down all trees and compared, exactly, with those of its own
 label in its leaves.  Large leaves are compared in tiles.
 
+Links are counted where they are found, and never listed: a tile returns each
+vector's number of links and just enough of them to hold its groups together.
+A pair that meets in several leaves counts in the first of them.
+
 Defined results: vectors that are null, zero, of another length than most, or
 hold null or non-finite parts link with nothing, nor do those without a label;
 repeated rows are linked with each other; a tie at the threshold is a link.
@@ -33,6 +37,8 @@ SPILL = 0.15
 LEAF_VECTORS = 2000
 LEAST_SAMPLE = 64
 TILE_VECTORS = 2048
+# Leaves looked up, and rows whose links are joined, at a time.
+STEP = 256
 
 
 class Split(NamedTuple):
@@ -69,23 +75,64 @@ def leaves(tree: Split | int, vectors: np.ndarray, rows: np.ndarray) -> Iterator
 def _matrix(column: pa.Array) -> np.ndarray:
     """Unit vectors from a list column."""
     out = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+    # Squares of very large or small parts would leave the range of a double.
+    out = out / np.abs(out).max(axis=1, keepdims=True)
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _join(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Put the ends of each link (x, y) in one group; ``root`` maps every row to
+    the smallest row of its group."""
+    while True:
+        apart = root[x] != root[y]
+        if not apart.any():
+            return
+        x, y = x[apart], y[apart]
+        np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _met_before(places: pa.Array, here: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For rows ``first`` by ``second``: whether both reach a leaf before ``here``."""
+    owner = np.repeat(np.arange(len(places)), places.value_lengths())
+    codes = places.flatten().to_numpy()
+    owner, codes = owner[codes < here], codes[codes < here]
+    _, leaf = np.unique(codes, return_inverse=True)
+    met = np.zeros((len(first), len(second)), bool)
+    for i in range(0, leaf.max(initial=-1) + 1, STEP):
+        now = (leaf >= i) & (leaf < i + STEP)
+        reached = np.zeros((len(places), STEP), np.float32)
+        reached[owner[now], leaf[now] - i] = 1
+        met |= reached[first] @ reached[second].T > 0
+    return met
+
+
 def _links(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of one tile pair that are close enough."""
+    """For one pair of tiles, rows (a, b, n): a link that holds a group together
+    (n is 0), or, where a is b, the number of vectors that a is linked with."""
     table = pa.Table.from_batches(list(tiles)).combine_chunks()
-    ids, side = table["row"].to_numpy(), table["side"].to_numpy()
+    ids, side, copies = (table[c].to_numpy() for c in ("row", "side", "n"))
     vectors = _matrix(table["vector"].combine_chunks())
-    first = np.flatnonzero(side != 2)
-    second = np.flatnonzero(side != 1)
-    for i in range(0, len(first), TILE_VECTORS):
-        part = first[i : i + TILE_VECTORS]
-        x, y = np.nonzero(vectors[part] @ vectors[second].T >= LEAST_COSINE)
-        a, b = ids[part[x]], ids[second[y]]
-        other = a != b
-        pairs = np.unique(np.stack([np.minimum(a, b)[other], np.maximum(a, b)[other]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+    first, second = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+    close = vectors[first] @ vectors[second].T >= LEAST_COSINE
+    close &= first[:, None] != second
+    root = np.arange(len(ids))
+    for i in range(0, len(first), STEP):
+        x, y = np.nonzero(close[i : i + STEP])
+        _join(root, first[i + x], second[y])
+    if close.any():
+        close &= ~_met_before(table["places"].combine_chunks(), table["place"][0].as_py(), first, second)
+    others = np.zeros(len(ids), np.int64)
+    others[first] += close @ copies[second]
+    if side.any():
+        others[second] += copies[first] @ close
+    tied, counted = np.flatnonzero(root != np.arange(len(ids))), np.flatnonzero(others)
+    columns = (
+        np.concatenate([ids[tied], ids[counted]]), np.concatenate([ids[root[tied]], ids[counted]]),
+        np.concatenate([np.zeros(len(tied), np.int64), others[counted]]),
+    )
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "n"])
 
 
 def link_vectors(vectors: DataFrame, vector_id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
@@ -118,32 +165,38 @@ def link_vectors(vectors: DataFrame, vector_id: str = "vec_id", embedding: str =
         for batch in batches:
             if not batch.num_rows:
                 continue
-            unit = _matrix(batch.column(2))
-            for number, tree in enumerate(forest.value):
-                for leaf, at in leaves(tree, unit, np.arange(len(unit))):
-                    part = batch.take(pa.array(at))
-                    place = [pa.array(np.full(len(at), x, np.int64)) for x in (number, leaf)]
-                    yield pa.RecordBatch.from_arrays([*part.columns, *place], names=["row", "label", "vector", "tree", "leaf"])
+            unit, every = _matrix(batch["vector"]), np.arange(batch.num_rows)
+            found = [((number << 48) + leaf, at) for number, tree in enumerate(forest.value) for leaf, at in leaves(tree, unit, every)]
+            owner = np.concatenate([at for _, at in found])
+            codes = np.repeat([place for place, _ in found], [len(at) for _, at in found])
+            ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(every)))))
+            places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[np.argsort(owner, kind="stable")]))
+            for place, at in found:
+                part, taken = batch.take(pa.array(at)), places.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, taken, pa.array(np.full(len(at), place, np.int64))], names=[*batch.schema.names, "places", "place"]
+                )
 
     kind_of_label = classes.schema["label"].dataType.simpleString()
-    placed = classes.select("row", "label", "vector").mapInArrow(
-        descend, f"row long, label {kind_of_label}, vector array<double>, tree long, leaf long"
+    placed = classes.select("row", "n", "label", "vector").mapInArrow(
+        descend, f"row long, n long, label {kind_of_label}, vector array<double>, places array<long>, place long"
     )
-    where = ["tree", "leaf", "label"]
+    where = ["place", "label"]
     tiles = placed.groupBy(*where).agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("tiles"))
     tile, other = F.pmod(F.xxhash64("row"), F.col("tiles")).cast("int"), F.col("other")
+    own = ["row", "n", "vector", "places"]
     dealt = placed.join(tiles, where).withColumn("tile", tile).select(
-        *where, "row", "vector", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+        *where, *own, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     )
-    pairs = dealt.select(
-        *where, F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "row", "vector",
+    found = dealt.select(
+        *where, *own, F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
         F.when(F.col("tile") == other, 0).when(F.col("tile") < other, 1).otherwise(2).alias("side"),
-    ).groupBy(*where, "i", "j").applyInArrow(_links, "a long, b long")
-    links = write_table(pairs.distinct(), "links")
+    ).groupBy(*where, "i", "j").applyInArrow(_links, "a long, b long, n long")
+    found = write_table(found, "links")
 
     sizes = classes.select("row", "n")
-    ends = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    counts = ends.join(sizes, F.col("b") == F.col("row")).groupBy("a").agg(F.sum("n").alias("others"))
+    links = found.filter("a != b").select("a", "b")
+    counts = found.filter("a = b").groupBy("a").agg(F.sum("n").alias("others"))
     groups = connected_components(links)
     found = (
         sizes.join(counts, F.col("row") == F.col("a"), "left").join(groups, F.col("row") == F.col("node"), "left")

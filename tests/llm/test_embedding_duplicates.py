@@ -12,6 +12,8 @@ def test_links_match_all_pairs(spark, monkeypatch):
     centres = rng.normal(size=(60, 16))
     vectors = [*np.repeat(centres, 10, axis=0) + 0.12 * rng.normal(size=(600, 16)), centres[0], centres[0] * 2, centres[0]]
     rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(vectors)]
+    # Length does not matter, even where its square is no double.
+    rows[-1] = (rows[-1][0], [x * 1e200 for x in rows[-1][1]], rows[-1][2])
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0] * 3]
     rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, rows[0][1], None)]
     found = forest.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
