@@ -85,9 +85,17 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1] / spread, float(w[-1] - w[:-1] @ (mean / spread))
 
 
-def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", sample: int = SAMPLE_TEXTS) -> QualityModel:
-    """Fit dictionaries and curve to a bounded sample of rows labelled 0 or 1."""
-    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna().filter(F.col("label").isin(0, 1))
+def train_quality_model(
+    labelled: DataFrame, text: str = "text", label: str = "quality", sample: int = SAMPLE_TEXTS,
+    documents: DataFrame | None = None, document_id: str = "doc_id",
+) -> QualityModel:
+    """Fit dictionaries and curve to a bounded sample of rows labelled 0 or 1.
+
+    With ``documents``, ``labelled`` holds ids instead of texts.  Only the ids
+    in the sample are then sent to the documents, and no text is shuffled.
+    """
+    value = F.col(text).alias("text") if documents is None else F.col(document_id).alias("id")
+    rows = labelled.select(F.col(label).alias("label"), value).dropna().filter(F.col("label").isin(0, 1))
     totals = dict(rows.groupBy("label").count().collect())
     n_good, n_bad = totals.get(1, 0), totals.get(0, 0)
     prior = float(np.log((n_good + 1) / (n_bad + 1)))
@@ -95,7 +103,11 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "q
         return QualityModel(b"", b"", (0.0, 0.0), prior, prior)
     share = F.when(F.col("label") == 1, sample / 2 / n_good).otherwise(sample / 2 / n_bad)
     part = F.expr(f"substring(text, 1 + cast(rand(5) * greatest(0, length(text) - {SAMPLE_BYTES}) as int), {SAMPLE_BYTES})")
-    given = rows.filter(F.rand(23) < share).limit(2 * sample).select("label", part.alias("text")).collect()
+    chosen = rows.filter(F.rand(23) < share).limit(2 * sample)
+    if documents is not None:
+        texts = documents.select(F.col(document_id).alias("id"), F.col(text).alias("text"))
+        chosen = texts.join(F.broadcast(chosen), "id").filter("text is not null").limit(2 * sample)
+    given = chosen.select("label", part.alias("text")).collect()
     given = [given[i] for i in np.random.default_rng(23).permutation(len(given))]
     texts = {k: [r["text"] for r in given if r["label"] == k] for k in (0, 1)}
     if not texts[0] or not texts[1]:
@@ -136,7 +148,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Ids labelled both ways teach nothing.
     labels = labels.filter(F.col("quality") == F.col("_most")).select("doc_id", "quality")
-    model = train_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality_model(labels, documents=documents)
     found = score_quality(documents, model, ["doc_id"])
     return found.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

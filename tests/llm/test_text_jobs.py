@@ -112,7 +112,11 @@ def test_models_learn_and_take_odd_texts(spark, odd):
     judge = train_quality_model(labelled)
     scores = score_quality(labelled, judge, ["quality", "text"]).dropna().collect()
     assert sum((r.score > 0.5) == r.quality for r in scores) >= 155
-    for model in (judge, train_quality_model(labelled.limit(0))):
+    numbered = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    by_id = train_quality_model(numbered.select("doc_id", "quality"), documents=numbered.drop("quality"))
+    scores = score_quality(labelled, by_id, ["quality", "text"]).dropna().collect()
+    assert sum((r.score > 0.5) == r.quality for r in scores) >= 155
+    for model in (judge, by_id, train_quality_model(labelled.limit(0))):
         assert all(0 <= r.score <= 1 for r in score_quality(odd, model, ["doc_id"]).collect())
 
 
