@@ -134,16 +134,18 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def map_texts(
-    df: DataFrame, text: str, results: str, function: Callable[[pa.Array], list], keep: list[str] | None = None
+    df: DataFrame, text: str, results: str, function: Callable[..., list], keep: list[str] | None = None, also: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Append what ``function`` returns for each slice of texts.
+    """Append what ``function`` returns for each slice of texts, given with
+    the columns ``also``.
 
     Carries the columns ``keep`` (all by default).  Result columns are named
     with the prefix ``_result_``, so they meet no column of the input.
     """
     carried = df.columns if keep is None else list(keep)
     given = carried if text in carried else [*carried, text]
-    at, n = given.index(text), len(carried)
+    at, n, first = given.index(text), len(carried), len(given)
+    given = [*given, *also]
     schema = T.StructType(
         df.select(*[F.col(f"`{c}`") for c in carried]).schema.fields
         + [T.StructField(RESULT + f.name, f.dataType) for f in T.StructType.fromDDL(results).fields]
@@ -154,7 +156,7 @@ def map_texts(
         for batch in batches:
             for start, stop in slices(batch.column(at)):
                 part = batch.slice(start, stop - start)
-                found = function(part.column(at))
+                found = function(part.column(at), *part.columns[first:])
                 yield pa.RecordBatch.from_arrays([*part.columns[:n], *found], names=names)
 
     return df.select(*[F.col(f"`{c}`") for c in given]).mapInArrow(run, schema)

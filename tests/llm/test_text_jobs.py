@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from aulaspark.llm import near_duplicates
+from aulaspark.llm import decontamination, near_duplicates
 from aulaspark.llm.credentials import credential_spans, find_credentials, redact_credentials
 from aulaspark.llm.decontamination import drop_contaminated, find_benchmark_passages
 from aulaspark.llm.language import drop_unidentified, identify_language, train_language_model
@@ -46,6 +46,27 @@ def test_benchmark_passages_are_found_and_cut(spark, odd):
     assert drop_contaminated(given, bench.limit(0)).count() == given.count()
 
 
+def test_large_benchmarks_are_scanned_in_parts(spark, odd, monkeypatch):
+    random.seed(3)
+    word = lambda: f"w{random.randint(0, 99)}"
+    items = [(i % 35, " ".join(word() for _ in range(random.choice((3, 12, 30))))) for i in range(40)] + [(None, "nameless thing"), (90, None)]
+    bench = spark.createDataFrame([*items, (99, items[0][1])], "item_id long, text string")
+    passages = [" ".join(["Start", *(f"{items[random.randrange(40)][1]}, x" for _ in range(3)), "nameless thing é"]) for _ in range(30)]
+    given = docs(spark, enumerate(passages, 200)).union(odd)
+
+    def results():
+        found = find_benchmark_passages(given, bench, ["doc_id", "N_WORDS"], cut=True).collect()
+        return Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.clean_text) for r in found), drop_contaminated(given, bench)
+
+    whole, kept = results()
+    assert sum(n_hit > 0 for _, _, n_hit, *_ in whole) == 30
+    monkeypatch.setattr(decontamination, "PART_BYTES", 500)
+    assert len(list(decontamination.benchmark_parts(bench, "item_id", "text", 10))) > 3
+    in_parts, kept_in_parts = results()
+    assert in_parts == whole
+    assert kept_in_parts.columns == kept.columns == given.columns and Counter(kept_in_parts.collect()) == Counter(kept.collect())
+
+
 def test_credentials_need_complements_when_weak(spark, odd):
     key = "aB3dE5gH7jK9mN1pQ3sT5"
     assert credential_spans(f"a note {key} alone") == []
