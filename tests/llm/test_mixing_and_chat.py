@@ -2,36 +2,49 @@
 
 from collections import Counter
 
+from aulaspark.llm import mixing
 from aulaspark.llm.chat import END, START, render_perspectives
-from aulaspark.llm.mixing import mix_sources, period_slots, plan_phases, quotas
-
-
-def test_each_source_stays_within_a_block_of_its_target():
-    for weights in ({"a": 0.5, "b": 0.3, "c": 0.2}, {str(i): 1 / (i + 1) for i in range(23)}, {"only": 2.0}):
-        quota = quotas(weights, 100)
-        slots = period_slots(quota)
-        order = {t: s for s, at in slots.items() for t in at}
-        assert sorted(order) == list(range(100)) and sum(quota.values()) == 100
-        seen = Counter()
-        for t in range(100):
-            seen[order[t]] += 1
-            assert all(abs(seen[s] - quota[s] * (t + 1) / 100) < 1 for s in quota)
-
-
-def test_phases_place_every_block_once():
-    blocks = {"a": 950, "b": 7, "c": 120, "d": 0}
-    placed = [
-        base + (j - first) // len(slots) * length + slots[(j - first) % len(slots)]
-        for s, first, end, base, length, slots in plan_phases(blocks, {"a": 1, "b": 1, "c": 2}, 50)
-        for j in range(first, end)
-    ]
-    assert len(placed) == len(set(placed)) == 1077
+from aulaspark.llm.mixing import deal_blocks, mix_sources
+
+
+def test_each_source_stays_within_a_block_of_its_weight():
+    many = {str(i): 1 + i % 7 for i in range(1500)}
+    skewed = {"large": 3.1} | {str(i): 0.33 for i in range(19)}
+    for weights in ({"a": 0.5, "b": 0.3, "c": 0.2}, {str(i): 1 / (i + 1) for i in range(23)}, {"only": 2.0}, {"a": 0.9, "b": 0.1}, skewed, many):
+        total, seen = sum(weights.values()), Counter()
+        order = deal_blocks(dict.fromkeys(weights, 10**6), weights)
+        for t, s in zip(range(1, 30_001), order):
+            seen[s] += 1
+            for x in weights if t % 1000 == 0 or len(weights) < 4 else (s, "large" if "large" in weights else s):
+                assert abs(seen[x] - weights[x] / total * t) < 1 + 1e-6
+
+
+def test_targets_hold_while_sources_run_out():
+    blocks = {"a": 950, "b": 7, "c": 120, "d": 0, "e": 333, "late": 5, "last": 9}
+    weights = {"a": 1, "b": 1, "c": 2, "d": 3, "e": 0.7, "late": 0}
+    order = list(deal_blocks(blocks, weights))
+    assert Counter(order) == Counter({s: n for s, n in blocks.items() if n})
+    assert set(order[-14:]) == {"late", "last"}
+    seen, target = Counter(), dict.fromkeys("abce", 0.0)
+    for s in order[:-14]:
+        seen[s] += 1
+        step = 1.0
+        while step > 1e-9:
+            going = {x: weights[x] for x in target if blocks[x] - target[x] > 1e-9}
+            if not going:
+                break
+            total = sum(going.values())
+            part = min(step, *((blocks[x] - target[x]) * total / w for x, w in going.items()))
+            for x, w in going.items():
+                target[x] += part * w / total
+            step -= part
+        assert all(abs(seen[x] - target[x]) < 1 + 1e-6 for x in target)
 
 
 def test_mixture_keeps_all_rows_and_follows_the_weights(spark):
     rows = [(i, "big" if i % 3 else None if i % 2 else "small", i) for i in range(3000)] + [(5, "big", 5), (None, "big", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, MIX_position long")
-    found = mix_sources(docs, {"big": 3.0, "small": 1.0}, block=1, period=40).orderBy("mix_position").collect()
+    found = mix_sources(docs, {"big": 3.0, "small": 1.0}, block=1).orderBy("mix_position").collect()
     assert Counter((r.doc_id, r.source) for r in found) == Counter(r[:2] for r in rows)
     assert len({r.mix_position for r in found}) == len(rows)
     for n in (40, 100, 399):
@@ -40,6 +53,15 @@ def test_mixture_keeps_all_rows_and_follows_the_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_places_are_written_in_tables_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TABLE_ROWS", 2)
+    blocks, weights = {"a": 900, "b": 300, "c": 1}, {"a": 3.0, "b": 1.0}
+    found = mixing.block_places(spark, blocks, weights).collect()
+    placed = {t: r.source for r in found for t in r.places}
+    assert [placed[t] for t in range(1201)] == list(deal_blocks(blocks, weights))
+    assert all(len(r.places) <= mixing.ROW_BLOCKS for r in found)
+
+
 def test_every_speaker_gets_the_dialogue_with_own_turns_masked(spark):
     # Made-up chat turns for the test.
     rows = [
