@@ -1,15 +1,16 @@
 """Language-model scores from a probabilistic suffix tree.
 
 The model predicts a text byte by byte.  Its states are the strings of up to
-DEPTH bytes that can precede the next one.  A state is kept if it makes up
-LEAST_SHARE of the training corpus and its next-byte distribution diverges from
+DEPTH bytes that can precede the next one.  A state is kept if it occurs
+LEAST_COUNT times in the training corpus and its next-byte distribution diverges from
 that of the state one byte shorter, or if a longer kept state ends in it.  Each
 distribution is smoothed with that of the shorter state.  A text's score adds up
 what the longest kept state says at each byte.
 
-All training texts are counted.  States of one length are disjoint, so at most
-DEPTH / LEAST_SHARE of them can be frequent enough, whatever the corpus; that
-bounds the tree, which is broadcast.
+All training texts are counted, and the tree grows with them.  It is broadcast;
+a tree of more than PART_EDGES edges in parts, by the last two bytes of its
+states, so that no worker holds more than one.  The texts are then scanned once
+per part, each adding up the bytes whose states it holds.
 
 A plain word-frequency score stands beside it.  Frequent words, again few by
 their share, are broadcast; the rest are joined to their counts by Spark.
@@ -23,6 +24,7 @@ nothing to learn from, all bytes are equally likely.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +36,9 @@ from aulaspark.llm.words import LOWER, NOT_SPACE, RESULT, map_texts, mix, slices
 from aulaspark.session import write_table
 
 DEPTH = 5
-LEAST_SHARE = 5e-6
+LEAST_COUNT = 10
+# Edges in one part of the tree; states with the same last two bytes stay together.
+PART_EDGES = 1 << 21
 # Least divergence of a state from the next shorter one, in nats per byte.
 LEAST_DIVERGENCE = 0.005
 FREQUENT_WORD = 1e-6
@@ -146,13 +150,17 @@ class Table:
 
 class SuffixTree(NamedTuple):
     """By length of state: log10 probabilities of the bytes seen after it, and
-    what each state leaves for other bytes."""
+    what each state leaves for other bytes.  The tree covers the bytes that
+    follow two bytes from ``low`` to ``high``, as numbers."""
 
     seen: list[Table]
     rest: list[Table]
+    low: int
+    high: int
 
     def score(self, windows: np.ndarray) -> np.ndarray:
-        out, open_ = np.zeros(len(windows)), np.arange(len(windows))
+        last = (windows >> np.uint64(8)) & np.uint64(0xFFFF)
+        out, open_ = np.zeros(len(windows)), np.flatnonzero((last >= self.low) & (last <= self.high))
         for k in range(DEPTH, -1, -1):
             keys = windows[open_] & np.uint64((1 << 8 * (k + 1)) - 1)
             found = self.seen[k].get(keys, 1.0)
@@ -164,16 +172,28 @@ class SuffixTree(NamedTuple):
         return out
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """The tree of the windows in ``counts`` (see count_corpus)."""
+def grow_trees(counts: DataFrame) -> Iterator[SuffixTree]:
+    """The parts of the tree of the windows in ``counts`` (see count_corpus)."""
     windows = counts.filter("not word")
-    total = windows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     suffixes = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")) for k in range(DEPTH + 1)]))
     edges = windows.select(suffixes.alias("s"), "n").groupBy("s.k", "s.key").agg(F.sum("n").alias("n"))
     edges = write_table(edges.withColumn("state", F.col("key").bitwiseAND(~255)), "suffixes")
     states = edges.groupBy("k", "state").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    frequent = states.filter(F.col("total") >= LEAST_SHARE * total)
-    given = edges.join(frequent, ["k", "state"]).select("k", "state", "key", "n", "total", "kinds").toArrow()
+    frequent = states.filter(F.col("total") >= LEAST_COUNT)
+    last = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    given = write_table(edges.join(frequent, ["k", "state"]).select("k", "state", "key", "n", "total", "kinds", last.alias("last")), "tree")
+    low, held = 0, 0
+    for value, n in sorted(given.filter("k >= 2").groupBy("last").count().collect()):
+        if held and held + n > PART_EDGES:
+            yield _grow(given, low, value - 1)
+            low, held = value, 0
+        held += n
+    yield _grow(given, low, 0xFFFF)
+
+
+def _grow(edges: DataFrame, low: int, high: int) -> SuffixTree:
+    # States of less than two bytes are shorter ones of all parts.
+    given = edges.filter((F.col("k") < 2) | F.col("last").between(low, high)).drop("last").toArrow()
     k_of, state, key, n, size, kinds = (given[c].to_numpy() for c in given.column_names)
 
     levels, before = [], (np.zeros(0, np.int64), np.zeros(0))
@@ -196,7 +216,7 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
         inside = kept[group] if len(group) else np.zeros(0, bool)
         seen.append(Table(keys[inside].view(np.uint64), np.log10(chance[inside])))
         rest.append(Table(states_k[kept].view(np.uint64), np.log10(left[kept])))
-    return SuffixTree(seen[::-1], rest[::-1])
+    return SuffixTree(seen[::-1], rest[::-1], low, high)
 
 
 def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -204,7 +224,8 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
     the training texts), train_tokens, base_score (log10 probability by word
     frequency) and score (by the suffix tree)."""
     counts = count_corpus(training, text)
-    tree = grow_tree(counts)
+    context = documents.sparkSession.sparkContext
+    trees = [context.broadcast(tree) for tree in grow_trees(counts)]
     words = counts.filter("word")
     n_texts = counts.filter("not word").agg(F.coalesce(F.sum(F.when(F.col("key").bitwiseAND(255) == END, F.col("n"))), F.lit(0))).first()[0]
     n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -212,12 +233,12 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
     scale = float(np.log10(total + 0.5 * (kinds + (n_texts > 0) + 1)))
     frequent = words.filter(F.col("n") >= FREQUENT_WORD * total).select("key", "n").toArrow()
     known = Table(frequent["key"].to_numpy().view(np.uint64), np.log10(frequent["n"].to_numpy() + 0.5))
-    shared = documents.sparkSession.sparkContext.broadcast((tree, known))
+    shared = context.broadcast(known)
 
     def score(column: pa.Array) -> list:
-        tree, known = shared.value
+        known = shared.value
         windows, ends = _windows(column)
-        by_text = np.diff(np.concatenate(([0.0], np.cumsum(tree.score(windows))[ends])))
+        by_text = np.diff(np.concatenate(([0.0], np.cumsum(trees[0].value.score(windows))[ends])))
         hashes, offsets = words_of(texts_of(column), NOT_SPACE)[2:]
         logs = known.get(hashes, -1.0)
         rare = logs < 0
@@ -226,9 +247,25 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
         rare_words = pa.ListArray.from_arrays(pa.array(n_rare, pa.int32()), pa.array(hashes[rare].view(np.int64)))
         return [pa.array(np.diff(offsets), pa.int64()), pa.array(np.diff(sums)), pa.array(by_text), rare_words]
 
-    found = map_texts(documents, text, "words long, frequent double, score double, rare array<long>", score, keep)
+    def score_part(tree):
+        def add_up(column: pa.Array) -> list:
+            windows, ends = _windows(column)
+            return [pa.array(np.diff(np.concatenate(([0.0], np.cumsum(tree.value.score(windows))[ends]))))]
+
+        return add_up
+
+    schema, row = "words long, frequent double, score double, rare array<long>", f"{RESULT}row"
     # Written, so that the row numbers stay as they are.
-    found = write_table(found.withColumn(f"{RESULT}row", F.monotonically_increasing_id()), "scored")
+    if len(trees) == 1:
+        found = map_texts(documents, text, schema, score, keep)
+        found = write_table(found.withColumn(row, F.monotonically_increasing_id()), "scored")
+    else:
+        used = [F.col(f"`{c}`") for c in dict.fromkeys([*keep, text])]
+        numbered = write_table(documents.select(*used, F.monotonically_increasing_id().alias(row)), "numbered")
+        found = write_table(map_texts(numbered, text, schema, score, [*keep, row]), "scored")
+        others = reduce(DataFrame.union, [map_texts(numbered, text, "part double", score_part(tree), [row]) for tree in trees[1:]])
+        others = others.groupBy(F.col(row).alias("_row")).agg(F.sum(f"{RESULT}part").alias("_part"))
+        found = found.join(others, F.col(row) == F.col("_row")).withColumn(f"{RESULT}score", F.col(f"{RESULT}score") + F.col("_part")).drop("_row", "_part")
     rare = found.select(F.col(f"{RESULT}row").alias("row"), F.explode(f"{RESULT}rare").alias("key"))
     # Frequent words are out, so no word here has a large share of the rows.
     less_known = words.filter(F.col("n") < FREQUENT_WORD * total).select("key", "n")

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from aulaspark.llm import decontamination, near_duplicates
+from aulaspark.llm import decontamination, near_duplicates, suffix_tree
 from aulaspark.llm.credentials import credential_spans, find_credentials, redact_credentials
 from aulaspark.llm.decontamination import drop_contaminated, find_benchmark_passages
 from aulaspark.llm.language import drop_unidentified, identify_language, train_language_model
@@ -157,3 +157,22 @@ def test_likelihoods_match_counts_and_prefer_what_was_seen(spark, odd):
     scores = {r.doc_id: r.score for r in found}
     assert scores[50] > scores[51]
     assert score_texts(odd, odd.limit(0), ["doc_id"]).filter("train_tokens = 0 and n_known = 0").count() == odd.count()
+
+
+def test_contexts_stay_known_however_large_the_corpus(spark):
+    window = lambda text: int.from_bytes(text.encode(), "big")
+    rows = [(False, window("qwerty"), 1000), (False, window("asdfty"), 10), (False, window("asdftz"), 1000)]
+    for others in (10**3, 10**10):
+        counts = spark.createDataFrame([*rows, (False, window("aaaaaa"), others)], "word boolean, key long, n long")
+        (tree,) = suffix_tree.grow_trees(counts)
+        likely, unlikely = tree.score(suffix_tree.np.array([window("qwerty"), window("asdfty")], "uint64"))
+        assert likely > -0.01 and unlikely < -1.5
+
+
+def test_parts_of_a_tree_score_as_the_whole(spark, odd, monkeypatch):
+    scores = lambda: sorted((str(r.doc_id), r.n_tokens, r.score, r.base_score) for r in score_texts(odd, odd, ["doc_id"]).collect())
+    whole = scores()
+    monkeypatch.setattr(suffix_tree, "PART_EDGES", 3000)
+    assert len(list(suffix_tree.grow_trees(suffix_tree.count_corpus(odd, "text")))) > 2
+    for a, b in zip(whole, scores(), strict=True):
+        assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:])
