@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 
 POINTS = 8
-MOST_ROUNDS = 40
+ROUNDS = 12
 # Eigenvalues that one contour encloses, ties aside.
 INTERVAL = 16
 
@@ -77,20 +77,25 @@ def _inside(matrix: np.ndarray, low: float, high: float, count: int, random: np.
     # The lower half of the circle mirrors the upper one.
     steps = radius * np.exp(1j * angles)
     solvers = [np.linalg.inv((centre + s) * np.eye(n) - matrix) for s in steps]
-    vectors = random.standard_normal((n, min(n, count + max(4, count // 2))))
-    best = np.inf
-    for _ in range(MOST_ROUNDS):
-        filtered = sum((s * (solver @ vectors)).real for s, solver in zip(steps, solvers, strict=True)) / POINTS
-        basis, _ = np.linalg.qr(filtered)
-        values, rotation = np.linalg.eigh(basis.T @ matrix @ basis)
-        vectors = basis @ rotation
-        within = (values > low) & (values < high)
-        residual = np.abs(matrix @ vectors[:, within] - vectors[:, within] * values[within]).max(initial=0.0)
-        # At rounding level the residuals stop falling.
-        if within.sum() == count and residual < 1e-12 and residual >= best / 2:
-            return vectors[:, within]
-        best = min(best, residual) if within.sum() == count else np.inf
-    raise ArithmeticError(f"found {within.sum()} of {count} eigenvalues between {low} and {high}")
+    size = count + max(8, count)
+    while True:
+        vectors, best = random.standard_normal((n, min(n, size))), np.inf
+        for _ in range(ROUNDS):
+            filtered = sum((s * (solver @ vectors)).real for s, solver in zip(steps, solvers, strict=True)) / POINTS
+            basis, _ = np.linalg.qr(filtered)
+            values, rotation = np.linalg.eigh(basis.T @ matrix @ basis)
+            vectors = basis @ rotation
+            within = (values > low) & (values < high)
+            residual = np.abs(matrix @ vectors[:, within] - vectors[:, within] * values[within]).max(initial=0.0)
+            # At rounding level the residuals stop falling.
+            if within.sum() == count and residual < 1e-12 and residual >= best / 2:
+                return vectors[:, within]
+            best = min(best, residual) if within.sum() == count else np.inf
+        if size >= n:
+            raise ArithmeticError(f"found {within.sum()} of {count} eigenvalues between {low} and {high}")
+        # Many eigenvalues just outside the circle leave it slowly; a larger
+        # block takes them in.
+        size *= 2
 
 
 def largest_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

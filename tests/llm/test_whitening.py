@@ -16,7 +16,7 @@ def symmetric(values, seed=1):
 
 @pytest.mark.parametrize("values", [
     [5.0], [3, 1], [9, 8, 7, 6, 5, 4], [4, 4, 4, 4, 4, 1, 0], [2, 0, 0, 0, 0, 0], [1e6, 1, 1e-3, 1e-6, 0], [1, 1 - 1e-9, 0.5, 0.5 - 1e-12, 0.1],
-    list(np.linspace(1, 2, 80)), [0.0, 0.0, 0.0], [3e-12, 1e-12, 5e-13],
+    list(np.linspace(1, 2, 80)), [1.5, 1.2, 1.1, *np.linspace(0.97, 1, 61)], [0.0, 0.0, 0.0], [3e-12, 1e-12, 5e-13],
 ])
 def test_largest_eigenpairs_match_a_dense_solver(values):
     a = symmetric(values)
