@@ -7,8 +7,8 @@ read by itself.  A folder of token files holds
 
 * ``frequencies``: how often each id occurs;
 * ``blocks``: rows of whole documents, about BLOCK_TOKENS ids each: the range of
-  document ids they belong to (part), their number in it (block), the documents
-  with their numbers of ids, and the coded ids.
+  document ids they belong to (part), how many ids come before them in it, the
+  documents with their numbers of ids, and the coded ids.
 
 Blocks are Parquet rows: Spark commits them whole or not at all, any store can
 hold them, and readers share them out.
@@ -168,18 +168,18 @@ def _frequencies(table: DataFrame) -> Table:
 def _plain_blocks(ordered: DataFrame, tokenizer: str, end_id: int, width: str, block_tokens: int) -> DataFrame:
     """Blocks of sorted rows (id, text), their ids not coded yet."""
     kind = ordered.schema["id"].dataType.simpleString()
-    empty = ordered.sparkSession.createDataFrame([], f"part int, block int, tokens long, ids array<{kind}>, sizes array<long>, plain binary")
+    empty = ordered.sparkSession.createDataFrame([], f"part int, before long, tokens long, ids array<{kind}>, sizes array<long>, plain binary")
     schema = empty.toArrow().schema
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         names, sizes, ids, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             name, size = pa.concat_arrays(names), pa.array(np.concatenate(sizes))
             one = pa.array([0, len(name)], pa.int32())
             columns = [
-                pa.array([part]), pa.array([block]), pa.array([held]), pa.ListArray.from_arrays(one, name),
+                pa.array([part]), pa.array([before]), pa.array([held]), pa.ListArray.from_arrays(one, name),
                 pa.ListArray.from_arrays(one, size), pa.array([b"".join(ids)]),
             ]
             return pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -193,7 +193,7 @@ def _plain_blocks(ordered: DataFrame, tokenizer: str, end_id: int, width: str, b
                 held += len(found) + len(size)
                 if held >= block_tokens:
                     yield row()
-                    names, sizes, ids, held, block = [], [], [], 0, block + 1
+                    names, sizes, ids, held, before = [], [], [], 0, before + held
         if names:
             yield row()
 
@@ -248,27 +248,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         reader = Decoder(decoder.value)
         for batch in batches:
             for i in range(batch.num_rows):
-                part, block, names, sizes, coded = (batch[c][i] for c in ("part", "block", "ids", "sizes", "coded"))
+                part, before, names, sizes, coded = (batch[c][i] for c in ("part", "before", "ids", "sizes", "coded"))
                 ids, size = reader.decode(coded.as_py()), sizes.values.to_numpy()
                 n, ends = len(size), np.cumsum(size)
                 bytes_at = pa.array(np.concatenate(([0], 4 * ends)), pa.int64()).buffers()[1]
                 texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, bytes_at, pa.py_buffer(ids.astype("<u4").tobytes())])
-                columns = [pa.array(np.full(n, part.as_py(), np.int32)), pa.array(np.full(n, block.as_py(), np.int32)), names.values,
-                           pa.array(ends - size), pa.array(size), texts.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "id", "before", "n_tokens", "token_ids"])
+                columns = [pa.array(np.full(n, part.as_py(), np.int32)), names.values, pa.array(before.as_py() + ends - size), pa.array(size), texts.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "id", "before", "n_tokens", "token_ids"])
 
-    found = blocks.select("part", "block", "ids", "sizes", "coded").mapInArrow(
-        unpack, f"part int, block int, id {kind}, before long, n_tokens long, token_ids binary"
+    found = blocks.select("part", "before", "ids", "sizes", "coded").mapInArrow(
+        unpack, f"part int, id {kind}, before long, n_tokens long, token_ids binary"
     )
-    # Blocks are added up within their part, and parts, of which there are as
-    # many as there were write tasks, among each other.
-    sizes, earlier = blocks.select("part", "block", "tokens"), (Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-    parts = parts.select("part", F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("part_start"))
-    within = Window.partitionBy("part").orderBy("block").rowsBetween(*earlier)
-    starts = sizes.select("part", "block", F.coalesce(F.sum("tokens").over(within), F.lit(0)).alias("block_start")).join(parts, "part")
-    return found.join(starts, ["part", "block"]).select(
-        "id", (F.col("part_start") + F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "token_ids"
+    # There are as many parts as there were write tasks.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+    parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"))
+    return found.join(F.broadcast(parts), "part").select(
+        "id", (F.col("part_start") + F.col("before")).alias("start"), "n_tokens", "token_ids"
     )
 
 
