@@ -58,4 +58,5 @@ def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so no job has to look for it in the files.
+    return spark.read.parquet(path) if partition_by else spark.read.schema(df.schema).parquet(path)
