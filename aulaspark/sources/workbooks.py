@@ -3,7 +3,7 @@
 A folder of workbooks becomes one typed table.  Each file is one row of the
 binary-file source, so files are decoded in parallel, one task per file
 batch; a workbook cannot be split, so the job scales with the number of
-files.  Decoding reads only cell values from the first worksheet with
+files.  Decoding reads only cell values from one worksheet, by its name or else the first, with
 ``zipfile`` and ``xml.etree``: shared and inline strings, numbers, booleans,
 and date cells (by their number format) in the 1900 or 1904 date system.
 The caller's schema gives the column types; the header row names the
@@ -49,16 +49,18 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{MAIN_NS}}}t"))
 
 
-def decode_workbook(content: bytes, schema: T.StructType, batch_rows: int = 20_000):
-    """Yield pandas frames of the first worksheet's rows under ``schema``."""
+def decode_workbook(content: bytes, schema: T.StructType, sheet: str | None = None, batch_rows: int = 20_000):
+    """Yield pandas frames of one worksheet's rows under ``schema``."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = set(zf.namelist())
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = wb.find(f"{{{MAIN_NS}}}workbookPr")
     date1904 = pr is not None and pr.get("date1904") in ("1", "true")
     epoch = datetime.datetime(1904, 1, 1) if date1904 else datetime.datetime(1899, 12, 30)
-    first = wb.find(f"{{{MAIN_NS}}}sheets/{{{MAIN_NS}}}sheet")
-    rid = first.get(f"{{{REL_NS}}}id")
+    sheets = {s.get("name"): s.get(f"{{{REL_NS}}}id") for s in wb.iter(f"{{{MAIN_NS}}}sheet")}
+    if sheet is not None and sheet not in sheets:
+        raise ValueError(f"no sheet named {sheet!r}, only {list(sheets)}")
+    rid = sheets[sheet] if sheet is not None else next(iter(sheets.values()))
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.iter(f"{{{PKG_REL_NS}}}Relationship") if r.get("Id") == rid)
     sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
@@ -107,7 +109,7 @@ def decode_workbook(content: bytes, schema: T.StructType, batch_rows: int = 20_0
     def convert(rows):
         data = {}
         for f, pos in zip(fields, positions):
-            raw = [r[pos] if pos is not None and pos < len(r) else None for r in rows]
+            raw = [r[pos] if pos < len(r) else None for r in rows]
             data[f.name] = _to_series(raw, f.dataType)
         return pd.DataFrame(data)
 
@@ -123,17 +125,26 @@ def decode_workbook(content: bytes, schema: T.StructType, batch_rows: int = 20_0
             el.clear()
             if header is None:
                 header = [str(x) if x is not None else None for x in row]
-                index = {h: i for i, h in enumerate(header)}
-                positions = [index.get(f.name) for f in fields]
+                positions = _positions(header, fields)
                 continue
             buffer.append(row)
             if len(buffer) >= batch_rows:
                 yield convert(buffer)
                 buffer = []
+    if header is None:
+        _positions([], fields)
     if buffer:
         yield convert(buffer)
 
 
+def _positions(header: list[str | None], fields: list[T.StructField]) -> list[int]:
+    """Where the header has each declared column."""
+    missing = [f.name for f in fields if f.name not in header]
+    if missing:
+        raise ValueError(f"the columns {missing} are missing")
+    return [header.index(f.name) for f in fields]
+
+
 def _to_series(raw, dtype) -> pd.Series:
     def empty(x):
         return x is None or (isinstance(x, str) and x == "")
@@ -170,8 +181,8 @@ def _as_datetime(x):
     return datetime.datetime(1899, 12, 30) + datetime.timedelta(microseconds=round(float(x) * 86_400_000_000))
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All rows of the first sheet of every ``.xlsx`` file in ``folder``."""
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, sheet: str | None = None) -> DataFrame:
+    """All rows of the sheet of every ``.xlsx`` file in ``folder``."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
     files = listing.select("path", "content")
     n_files = listing.select("path").count()
@@ -184,13 +195,16 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
 
     def decode(batches):
         for pdf in batches:
-            for content in pdf["content"]:
-                yield from decode_workbook(bytes(content), schema)
+            for path, content in zip(pdf["path"], pdf["content"], strict=True):
+                try:
+                    yield from decode_workbook(bytes(content), schema, sheet)
+                except Exception as error:
+                    raise ValueError(f"{path}: {error}") from error
 
     spread = files.repartition(max(1, n_files), F.col("path"))
     return spread.mapInPandas(decode, schema)
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, schema: T.StructType, name: str) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, folder: str, schema: T.StructType, name: str, sheet: str | None = None) -> DataFrame:
     """Decode every workbook in ``folder`` and write the rows as one table."""
-    return write_table(read_workbooks(spark, folder, schema), name)
+    return write_table(read_workbooks(spark, folder, schema, sheet), name)
