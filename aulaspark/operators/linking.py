@@ -37,7 +37,7 @@ COMPLAINT_FIELDS = ("COD_AMIE", "TXT_SEXO_INFRACTOR", "GRUPO_INFRACTOR",
 
 
 def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame | None = None,
-               hot: dict | None = None) -> DataFrame:
+               hot: dict | None = None, loaded: bool = False) -> DataFrame:
     """Pair active victim rows with the active complaints of their case.
 
     Every pair of input rows is one output row (repeated complaint rows
@@ -47,7 +47,8 @@ def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame |
     the filed code, falling back to the prosecutor's label where it is '0'.
     With ``calendars`` (``latest_calendar``) each complaint first gets its
     school's calendar, matched on the stored code, so the school lookup runs
-    on the complaints, not on the much larger pairs.
+    on the complaints, not on the much larger pairs.  With ``loaded`` pairs carry
+    the time at which the complaint was loaded, as ``complaint_loaded``.
 
     The case code is the join key.  One mass case may carry a large share of
     the victim rows: cases holding more than a partition's share are found
@@ -58,7 +59,7 @@ def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame |
 
     v = with_victim_codes(active(victims, "ESTADO_CASO").drop("RELACION_INFRACTOR"))
     c = active(complaints, "STS_ESTADO").filter(F.col("COD_AMIE").isNotNull()).select(
-        "CODIGO_CASO", *COMPLAINT_FIELDS
+        "CODIGO_CASO", *COMPLAINT_FIELDS, *([F.col("FECHA_CARGA").alias("complaint_loaded")] if loaded else [])
     )
     if calendars is not None:
         cal = calendars.select(F.col("amie").alias("__amie"), "calendar")

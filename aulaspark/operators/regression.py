@@ -151,6 +151,8 @@ class Fit:
     resid_max: float | None = None
     residuals: DataFrame | None = None
     df_resid: int = 0
+    # By kind of error, per term: std_error, t_value, p_value, ci_low, ci_high.
+    compared_errors: dict[str, list[tuple]] = field(default_factory=dict)
 
     def coefficients(self, spark, with_ci: bool = False) -> DataFrame:
         cols = [
@@ -189,6 +191,17 @@ def _all_finite(cols: Sequence[str]) -> Column:
     return total == F.lit(0.0)
 
 
+def _inference(estimate: float, variance: float, freedom: int) -> tuple:
+    """Standard error, t value, two-sided p value and 95% interval."""
+    if not (math.isfinite(variance) and variance >= 0 and freedom > 0):
+        return (None,) * 5
+    error = math.sqrt(variance)
+    t_value = estimate / error if error > 0 else None
+    p_value = distributions.t_two_sided_p(t_value, freedom) if t_value is not None else None
+    reach = distributions.t_quantile(0.975, freedom) * error
+    return error, t_value, p_value, estimate - reach, estimate + reach
+
+
 def _per_model(values: dict, default: float = 0.0) -> Column:
     """A column holding ``values[model]`` on each row of that model (a
     literal when there is one model)."""
@@ -240,6 +253,7 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
                      n_fixed_levels: dict | None = None,
                      keep_residuals: bool = False,
                      materialize: bool = True,
+                     compare_errors: bool = False,
                      tol: float = 1e-10) -> dict:
     """One least-squares fit per value of the ``by`` column, all in the same
     distributed passes (``least_squares`` is the one-model case, ``by`` None).
@@ -250,7 +264,9 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
     frame costs the passes of one fit.  A term whose column is all zero in a
     model is aliased in that model.  ``n_fixed_levels`` maps each model to
     its number of second-effect levels (for the clustered small-sample
-    factor).  Returns a dict from model value to ``Fit``.
+    factor).  ``compare_errors`` (with ``absorb`` and ``cluster``) adds classical
+    and heteroskedasticity-robust errors next to the clustered ones.  Returns a
+    dict from model value to ``Fit``.
     """
     all_terms = list(hidden) + list(terms)
     k = len(all_terms)
@@ -343,7 +359,7 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
         ).collect()
     }
 
-    meats = {}
+    meats, row_meats = {}, {}
     if cluster and models:
         union_kept = sorted({j for m in models for j in solved[m][0]})
         if union_kept:
@@ -357,6 +373,11 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
                 g = full.get(m, np.zeros((len(union_kept), len(union_kept))))
                 idx = [at[j] for j in kept]
                 meats[m] = g[np.ix_(idx, idx)]
+            if compare_errors:
+                by_row = gram_by(resid, MODEL, [F.col(xs[j]) * F.col("resid") for j in union_kept])
+                for m in models:
+                    idx = [at[j] for j in solved[m][0]]
+                    row_meats[m] = by_row[m][np.ix_(idx, idx)]
 
     n_levels = n_fixed_levels or {}
     terms_out = (["(Intercept)"] if centre else []) + [name for name, _ in terms]
@@ -422,6 +443,20 @@ def least_squares_by(df: DataFrame, by: str | None, y: Column, terms: Sequence[t
             if q is not None:
                 fit.ci_low[i] = fit.estimate[i] - q * s
                 fit.ci_high[i] = fit.estimate[i] + q * s
+        if m in row_meats:
+            # Each cluster is a unit with its own absorbed effect.
+            free = n - rank - fit.n_clusters
+            variances = {
+                "classical": (rss / free * a_inv, free) if free > 0 else None,
+                "robust": (n / free * a_inv @ row_meats[m] @ a_inv, free) if free > 0 else None,
+                "clustered": (vcov, dof),
+            }
+            for kind, found in variances.items():
+                at_term = [pos.get(len(hidden) + t) for t in range(len(terms))]
+                fit.compared_errors[kind] = [
+                    _inference(fit.estimate[offset + t], found[0][i, i], found[1]) if found and i is not None else (None,) * 5
+                    for t, i in enumerate(at_term)
+                ]
         fits[m] = fit
     if absorb and not keep_residuals:
         work.unpersist()

@@ -28,12 +28,13 @@ def latest_calendar_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.latest_calendar(tables.school_years(spark, data_dir))
 
 
-def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_pairs(spark: SparkSession, data_dir: str, loaded: bool = False) -> DataFrame:
     """Linked pairs with the school's latest calendar and the complaint's
-    school year (null where it cannot be assigned)."""
+    school year (null where it cannot be assigned); see ``link_cases`` for
+    ``loaded``."""
     joined = linking.link_cases(
         tables.victim_rows(spark, data_dir), tables.case_reports(spark, data_dir),
-        calendars=latest_calendar_per_school(spark, data_dir),
+        calendars=latest_calendar_per_school(spark, data_dir), loaded=loaded,
     )
     return joined.withColumn(
         "school_year", periods.school_year_label(F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("calendar"))
