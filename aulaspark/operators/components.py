@@ -21,17 +21,21 @@ def _hang(links: DataFrame) -> DataFrame:
     return larger.join(lowest, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lowest).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other, which itself hangs on none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select(F.col("b"), F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up + down > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of ``links`` (a, b); a component
     is named by its smallest node.  Links of a node with itself do not count."""
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    links = write_table(links, "links")
+    while not _settled(links):
         links = write_table(_hang(links), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
