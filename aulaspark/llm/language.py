@@ -179,7 +179,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, keep: list[str
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.0) -> DataFrame:
     """The documents in a known language, with a score of ``least`` or more;
-    columns are unchanged."""
+    columns are unchanged.  A model that learnt no language rejects none."""
+    if not model.labels:
+        return documents
     found = _predicted(documents, model, text, None)
     known = (F.col(f"{RESULT}lang_pred") != UNDETERMINED) & (F.col(f"{RESULT}score") >= least)
     return found.filter(known).select(*[F.col(f"`{c}`") for c in documents.columns])

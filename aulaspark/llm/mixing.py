@@ -120,31 +120,33 @@ def mix_sources(
     spark = documents.sparkSession
     own = [c for c in documents.columns if c.lower() != position.lower()]
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    sizes = dict(documents.groupBy(name.alias("_source")).count().collect())
+    sizes = dict(documents.groupBy(name.alias("source")).count().collect())
     targets = {f"={s}": w for s, w in weights.items()} if weights is not None else {s: n**SIZE_POWER for s, n in sizes.items()}
     places = block_places(spark, {s: -(-n // block) for s, n in sizes.items()}, targets)
 
     buckets = 1 + max(sizes.values(), default=0) // BUCKET_ROWS
     order = F.xxhash64(F.col(document_id))
+    # The documents travel as one column, so that theirs may have any names.
     rows = documents.select(
-        *[F.col(f"`{c}`") for c in own], name.alias("_source"), order.alias("_order"), F.pmod(order, F.lit(buckets)).alias("_bucket")
+        F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(document_id).alias("id"), name.alias("source"),
+        order.alias("order"), F.pmod(order, F.lit(buckets)).alias("bucket"),
     )
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy("_source", "_bucket").count()
-        .select("_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+        rows.groupBy("source", "bucket").count()
+        .select("source", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("_source", "_bucket").orderBy("_order", document_id)
+    within = Window.partitionBy("source", "bucket").orderBy("order", "id")
     numbered = (
-        rows.withColumn("_row", F.row_number().over(within) - 1)
-        .join(starts, ["_source", "_bucket"])
-        .withColumn("_row", F.col("_row") + F.col("_start"))
-        .withColumn("_block", F.floor(F.col("_row") / block))
+        rows.withColumn("number", F.row_number().over(within) - 1)
+        .join(starts, ["source", "bucket"])
+        .withColumn("number", F.col("number") + F.col("start"))
+        .withColumn("block", F.floor(F.col("number") / block))
     )
-    part = F.floor(F.col("_block") / ROW_BLOCKS)
-    placed = numbered.alias("n").join(places.alias("p"), (F.col("n._source") == F.col("p.source")) & (part == F.col("p.part")))
-    slot = F.get("p.places", (F.col("_block") % ROW_BLOCKS).cast("int"))
-    return placed.select(*[F.col(f"n.`{c}`") for c in own], (slot * block + F.col("_row") % block).cast("long").alias(position))
+    part = F.floor(F.col("block") / ROW_BLOCKS)
+    placed = numbered.alias("n").join(places.alias("p"), (F.col("n.source") == F.col("p.source")) & (part == F.col("p.part")))
+    slot = F.get("p.places", (F.col("block") % ROW_BLOCKS).cast("int"))
+    return placed.select("row.*", (slot * block + F.col("number") % block).cast("long").alias(position))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,19 +170,18 @@ def keep_one_of_each_group(documents: DataFrame, document_id: str = "doc_id", te
     smallest id stays.  Columns are unchanged; rows without an id all stay."""
     groups = near_duplicate_groups(documents, document_id, text).filter("id is not null")
     # A row that repeats the one that stays, id and all, goes with the others.
-    rows = groups.groupBy("id", "text_hash", "component_id").count()
+    rows = groups.groupBy("id", "text_hash", "component_id").agg(F.count("*").alias("copies"))
     best = rows.filter("id = component_id").groupBy("id").agg(F.min("text_hash").alias("best"))
-    marked = write_table(
-        rows.join(best, "id", "left").select(
-            F.col("id").alias("_id"), F.col("text_hash").alias("_hash"),
-            ((F.col("id") == F.col("component_id")) & (F.col("text_hash") == F.col("best"))).alias("_stays"), "count"
-        ), "kept",
+    stays = (F.col("id") == F.col("component_id")) & (F.col("text_hash") == F.col("best"))
+    marked = write_table(rows.join(best, "id", "left").select("id", "text_hash", stays.alias("stays"), "copies"), "kept").alias("kept")
+    # The documents travel as one column, so that theirs may have any names.
+    whole = documents.select(
+        F.struct("*").alias("row"), F.col(f"`{document_id}`").alias("own_id"), F.xxhash64(F.col(f"`{text}`")).alias("own_hash")
     )
-    own = [F.col(f"`{c}`") for c in documents.columns]
-    same = (F.col(f"`{document_id}`") == F.col("_id")) & (F.xxhash64(F.col(f"`{text}`")) == F.col("_hash"))
-    once = documents.join(marked.filter("not _stays or count > 1"), same, "left_anti").select(*own)
-    repeated = marked.filter("_stays and count > 1")
-    return once.union(documents.join(repeated, same).dropDuplicates(["_id", "_hash"]).select(*own))
+    same = (F.col("own_id") == F.col("kept.id")) & (F.col("own_hash") == F.col("kept.text_hash"))
+    once = whole.join(marked.filter("not stays or copies > 1"), same, "left_anti")
+    repeated = whole.join(marked.filter("stays and copies > 1"), same, "left_semi").dropDuplicates(["own_id", "own_hash"])
+    return once.union(repeated).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
