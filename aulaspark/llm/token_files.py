@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -55,6 +56,16 @@ _PAIR = _WIDE & (_BYTES < 0xE0)
 # Bytes that UTF-8 never uses: one before each piece, in place of its space, and
 # one more before a piece that has none.
 _PIECE, _PLAIN = 0xFF, 0xFE
+# Words of plain and accented Latin letters.
+_WORD = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes in a byte-level vocabulary: printable
+    Latin-1 characters for themselves, the others numbered from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 def splits_at_spaces(tokenizer: str) -> bool:
@@ -96,6 +107,8 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.split = splits_at_spaces(tokenizer)
+        self.letters = _byte_letters()
+        self.space = self.letters[0x20]
         self.numbers, self.held, self.uses = _Numbers(), 0, np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -112,8 +125,18 @@ class TextEncoder:
     def _learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
         self.held += sum(map(len, new)) + PIECE_BYTES * len(new)
-        texts = [(p[1:] if p[0] == _PLAIN else b" " + p).decode() for p in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found: list = [None] * len(new)
+        if self.split:
+            # A word after a space is a single piece, which the model takes as it is.
+            model = self.tokenizer.model
+            for i, piece in enumerate(new):
+                if _WORD.fullmatch(piece):
+                    letters = self.space + piece.decode("latin-1").translate(self.letters)
+                    found[i] = [token.id for token in model.tokenize(letters)]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        texts = [(new[i][1:] if new[i][0] == _PLAIN else b" " + new[i]).decode() for i in rest]
+        for i, encoding in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            found[i] = encoding.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
