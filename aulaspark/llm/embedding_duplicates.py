@@ -2,7 +2,8 @@
 
 Each tree splits the unit vectors by random directions at the median.  Vectors
 near a split go to both sides, so close pairs seldom part, and a pair parted in
-one tree meets in another.  The trees are fitted on a bounded sample; every
+one tree meets in another.  A split leaves 0.6 of the comparisons, so the trees'
+share of all pairs falls as they grow with the table.  The trees are fitted on a bounded sample; every
 vector is then sent down all trees and compared, exactly, with those of its own
 label in its leaves.  Large leaves are compared in tiles.
 
@@ -10,8 +11,9 @@ Links are counted where they are found, and never listed: a tile returns each
 vector's number of links and just enough of them to hold its groups together.
 A pair that meets in several leaves counts in the first of them.
 
-Defined results: vectors that are null, zero, of another length than most, or
-hold null or non-finite parts link with nothing, nor do those without a label;
+Defined results: vectors that are null, zero, or hold null or non-finite parts
+link with nothing, nor do those without a label; vectors of each length have
+trees of their own, and link only with each other;
 repeated rows are linked with each other; a tie at the threshold is a link.
 """
 
@@ -31,11 +33,11 @@ from aulaspark.session import write_table
 LEAST_COSINE = 0.93
 TREES = 8
 # Vectors that the trees' directions and medians are fitted on.
-SAMPLE_VECTORS = 20_000
+SAMPLE_VECTORS = 50_000
 # Share of a node's vectors, on each side of a split, that go both ways.
-SPILL = 0.15
+SPILL = 0.05
 LEAF_VECTORS = 2000
-LEAST_SAMPLE = 64
+LEAST_SAMPLE = 16
 TILE_VECTORS = 2048
 # Leaves looked up, and rows whose links are joined, at a time.
 STEP = 256
@@ -80,6 +82,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _by_length(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows with vectors of each length."""
+    sizes = column.value_lengths().to_numpy()
+    for size in np.unique(sizes).tolist():
+        yield size, np.flatnonzero(sizes == size)
+
+
+def place_rows(batch: pa.RecordBatch, trees: list[Split | int]) -> Iterator[pa.RecordBatch]:
+    """The rows, of one length, once for each leaf that they reach."""
+    unit, every = _matrix(batch["vector"]), np.arange(batch.num_rows)
+    found = [((number << 48) + leaf, at) for number, tree in enumerate(trees) for leaf, at in leaves(tree, unit, every)]
+    owner = np.concatenate([at for _, at in found])
+    codes = np.repeat([place for place, _ in found], [len(at) for _, at in found])
+    ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(every)))))
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[np.argsort(owner, kind="stable")]))
+    for place, at in found:
+        part, taken = batch.take(pa.array(at)), places.take(pa.array(at))
+        yield pa.RecordBatch.from_arrays(
+            [*part.columns, taken, pa.array(np.full(len(at), place, np.int64))], names=[*batch.schema.names, "places", "place"]
+        )
+
+
 def _join(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
     """Put the ends of each link (x, y) in one group; ``root`` maps every row to
     the smallest row of its group."""
@@ -142,10 +166,12 @@ def link_vectors(vectors: DataFrame, vector_id: str = "vec_id", embedding: str =
     given = vectors.select(
         F.col(vector_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"), F.col(label).alias("label")
     )
-    size = given.filter("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    # Vectors of different lengths are kept apart as if their labels differed.
+    labelled = F.when(F.col("label").isNotNull(), F.struct("label", F.size("vector").alias("size")))
+    given = given.withColumn("label", labelled)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     nonzero = F.exists("vector", lambda x: x != 0)
-    usable = F.col("label").isNotNull() & (F.size("vector") == (size["n"] if size else 0)) & finite & nonzero
+    usable = F.col("label").isNotNull() & finite & nonzero
     # Equal vectors with equal labels are compared once, as one class.
     kind = F.when(usable, F.struct(F.xxhash64("label", "vector").alias("a"), F.hash("label", "vector").alias("b")))
     rows = write_table(given.withColumn("kind", kind), "vectors")
@@ -158,24 +184,16 @@ def link_vectors(vectors: DataFrame, vector_id: str = "vec_id", embedding: str =
     sample = classes.filter(F.rand(31) < share).limit(2 * SAMPLE_VECTORS).select("vector").toArrow()["vector"].combine_chunks()
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF_VECTORS))))
     random = np.random.default_rng(31)
-    fitted = _matrix(sample) if len(sample) else np.zeros((0, 1))
-    forest = spark.sparkContext.broadcast([plant(fitted, depth, random) for _ in range(TREES)])
+    forest = spark.sparkContext.broadcast({
+        size: [plant(_matrix(sample.take(pa.array(at))), depth, random) for _ in range(TREES)] for size, at in _by_length(sample)
+    })
+    # Lengths that the sample lacks are too rare to need a split.
+    unsplit = [1] * TREES
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit, every = _matrix(batch["vector"]), np.arange(batch.num_rows)
-            found = [((number << 48) + leaf, at) for number, tree in enumerate(forest.value) for leaf, at in leaves(tree, unit, every)]
-            owner = np.concatenate([at for _, at in found])
-            codes = np.repeat([place for place, _ in found], [len(at) for _, at in found])
-            ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(every)))))
-            places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[np.argsort(owner, kind="stable")]))
-            for place, at in found:
-                part, taken = batch.take(pa.array(at)), places.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, taken, pa.array(np.full(len(at), place, np.int64))], names=[*batch.schema.names, "places", "place"]
-                )
+            for size, rows in _by_length(batch["vector"]):
+                yield from place_rows(batch.take(pa.array(rows)), forest.value.get(size, unsplit))
 
     kind_of_label = classes.schema["label"].dataType.simpleString()
     placed = classes.select("row", "n", "label", "vector").mapInArrow(

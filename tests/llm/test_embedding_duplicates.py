@@ -30,5 +30,33 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert len(got) == len(expected) and agree >= 0.98 * len(expected)
 
 
+def test_each_length_is_compared_with_its_own_kind(spark):
+    rows = [(i, [1.0, 0.1 * i, 0.0][: 2 + i % 2], 1) for i in range(4)] + [(9, [1.0, 0.0], 1), (10, [1.0, 0.0], 2)]
+    found = forest.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (2, 0), 1: (1, 1), 2: (2, 0), 3: (1, 1), 9: (2, 0), 10: (0, 10)}
+
+
+def test_trees_compare_a_falling_share_of_pairs_and_find_close_ones():
+    rng = np.random.default_rng(9)
+    shares = []
+    for n in (4000, 32_000):
+        data = rng.normal(size=(n, 64))
+        # The second half are noisy copies at about the least similarity.
+        data[n // 2 :] = data[: n // 2] + 0.38 * rng.normal(size=(n // 2, 64))
+        data /= np.linalg.norm(data, axis=1, keepdims=True)
+        close = np.flatnonzero((data[: n // 2] * data[n // 2 :]).sum(axis=1) >= forest.LEAST_COSINE)
+        assert len(close) > 200
+        depth, met, compared = int(np.log2(n / 500)), np.zeros(n // 2, bool), 0
+        for _ in range(forest.TREES):
+            for _, rows in forest.leaves(forest.plant(data, depth, rng), data, np.arange(n)):
+                inside = np.zeros(n, bool)
+                inside[rows] = True
+                met |= inside[: n // 2] & inside[n // 2 :]
+                compared += len(rows) ** 2
+        shares.append(compared / n**2)
+        assert met[close].mean() > 0.98
+    assert shares[1] < 0.35 * shares[0] < 1
+
+
 def test_no_vectors(spark):
     assert forest.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
