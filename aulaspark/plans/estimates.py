@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulaspark.functions import periods, text
-from aulaspark.operators import cells, event_study, linking
+from aulaspark.operators import cells, count_model, event_study, linking
 from aulaspark.plans import linking as linking_plans
 from aulaspark.plans import panel
 from aulaspark.plans import study as study_plans
@@ -76,6 +76,20 @@ def person_key_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "person_key string, n_people long, n_school_years long, n_treated long, estimate double, std_error double")
 
 
+def dropout_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what percentage a school's dropouts change from its first case on,
+    given its enrolment, as a Poisson model with school and year effects."""
+    frame = panel.analysis_frame(spark, data_dir)
+    effect, used = count_model.count_effect(frame, "unit", "year", "y", "enrol", "post_first")
+    n_rows, n_units = used.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    n_treated = frame.filter("D = 1").select("unit").distinct().join(used, "unit", "left_semi").count()
+    change = None if effect.estimate is None else float(100 * np.expm1(effect.estimate))
+    return spark.createDataFrame(
+        [(effect.estimate, change, effect.std_error, n_rows, n_units, n_treated)],
+        "estimate double, pct_change double, std_error double, n_rows long, n_units long, n_treated long",
+    )
+
+
 def matched_contrast(frame: DataFrame, calendars: DataFrame) -> DataFrame:
     """Each treated school's change in dropout rate at its first case, less that
     of the untreated school of its calendar that was nearest in enrolment.
