@@ -1,11 +1,10 @@
 """Keeping a victims table current from the case system's deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aulaspark.session import new_table_path
 from aulaspark.sources import tables
-from aulaspark.streaming.upserts import KeyedTable
+from aulaspark.streaming.upserts import apply_deliveries, current_rows
 
 VICTIM_TABLE_COLUMNS = [
     "ID_VICTIMA", "CODIGO_CASO", "ESTADO_CASO", "TXT_NOM_VICTIMA", "NUM_CEDULA",
@@ -13,14 +12,13 @@ VICTIM_TABLE_COLUMNS = [
 ]
 
 
-def merge_victim_loads(spark: SparkSession, data_dir: str, batches_per_commit: int = 366) -> DataFrame:
-    """Apply victim rows, batched by load date, to a keyed table in load
-    order and return the final table, one row per record id."""
+def merge_victim_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply victim rows to a keyed table in load order and return the final
+    table, one row per record id."""
     deliveries = tables.victim_rows(spark, data_dir).select(*VICTIM_TABLE_COLUMNS)
-    table = KeyedTable(spark, new_table_path(spark, "victims-keyed"), "ID_VICTIMA", "FECHA_CARGA",
-                       deliveries.schema)
-    table.apply(deliveries, F.to_date(F.col("FECHA_CARGA")), batches_per_commit=batches_per_commit)
-    return table.current()
+    path = new_table_path(spark, "victims-keyed")
+    apply_deliveries(deliveries, path, "ID_VICTIMA", "FECHA_CARGA")
+    return current_rows(spark, path, deliveries.schema, "ID_VICTIMA", "FECHA_CARGA")
 
 
 # Reference SQL (DuckDB dialect): the final table holds each record once.

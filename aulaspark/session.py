@@ -8,6 +8,7 @@ callers (tests, local runs) set the checkpoint folder when it is unset.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings we run with: adaptive execution re-plans joins at runtime (a
 # shuffle stage that turns out small becomes a broadcast), splits skewed join
@@ -60,3 +61,9 @@ def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     writer.parquet(path)
     # The schema is known, so no job has to look for it in the files.
     return spark.read.parquet(path) if partition_by else spark.read.schema(df.schema).parquet(path)
+
+
+def open_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, made empty where there is none yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -3,32 +3,24 @@
 Victim rows arrive as files in load order.  Each micro-batch is linked to
 the (static) active complaints and school calendars and labelled with its
 school year.  Repeated (record, school) pairs are dropped, however late they
-come, so all pairs seen are kept as state.  Each batch's new distinct pairs are counted per school and
-school year and appended to a commit log keyed by the batch id, so a batch
-re-run after a failure replaces its own output; the current counts are the
-sums over committed batches.
+come, so all pairs seen are kept as state.  New pairs are appended to a Parquet
+table by Spark's file sink, which writes each micro-batch exactly once; the
+current counts are the table's rows per school and school year.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aulaspark import schemas
 from aulaspark.functions import periods
 from aulaspark.operators import linking
-from aulaspark.streaming.commit_log import CommitLog
+from aulaspark.session import open_table
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("COD_AMIE", T.StringType()),
-        T.StructField("school_year", T.StringType()),
-        T.StructField("n_cases", T.LongType()),
-    ]
-)
+PAIRS_SCHEMA = "ID_VICTIMA long, COD_AMIE string, school_year string"
 
 
 def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame, registry: DataFrame,
-                    checkpoint: str, table_root: str, files_per_batch: int | None = None) -> None:
+                    checkpoint: str, table: str, files_per_batch: int | None = None) -> None:
     """Process every victim-row file now in ``source_dir`` and stop."""
     reader = spark.readStream.schema(schemas.VICTIM_ROWS)
     if files_per_batch:
@@ -41,15 +33,10 @@ def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame,
         "COD_AMIE",
         periods.school_year_label(F.col("FEC_INGRESO_DENUNCIA_DIST"), F.col("calendar")).alias("school_year"),
     ).filter(F.col("school_year").isNotNull())
-    distinct_pairs = labelled.dropDuplicates(["ID_VICTIMA", "COD_AMIE"])
-    log = CommitLog(spark, table_root)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("COD_AMIE", "school_year").agg(F.count(F.lit(1)).alias("n_cases"))
-        log.write_batch(counts, batch_id)
-
     query = (
-        distinct_pairs.writeStream.foreachBatch(commit)
+        labelled.dropDuplicates(["ID_VICTIMA", "COD_AMIE"])
+        .writeStream.format("parquet")
+        .option("path", table)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -57,15 +44,7 @@ def run_case_counts(spark: SparkSession, source_dir: str, complaints: DataFrame,
     query.awaitTermination()
 
 
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("COD_AMIE", "school_year").agg(F.sum("n_cases").alias("n_cases"))
-
-
-def current_case_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The counts table: one row per school and school year."""
-    return _sum_counts(CommitLog(spark, table_root).committed(COUNTS_SCHEMA))
-
-
-def compact_case_counts(spark: SparkSession, table_root: str) -> int | None:
-    """Fold the committed batches into one snapshot (between stream runs)."""
-    return CommitLog(spark, table_root).compact(COUNTS_SCHEMA, _sum_counts)
+def current_case_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per school and school year with its number of cases."""
+    pairs = open_table(spark, table, PAIRS_SCHEMA)
+    return pairs.groupBy("COD_AMIE", "school_year").agg(F.count(F.lit(1)).alias("n_cases"))

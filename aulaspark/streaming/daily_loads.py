@@ -2,30 +2,22 @@
 
 Each record's rows are counted per load day, with whether it is active and
 whether its complaint is a year or more older than that day.  A delivery may
-come late by any time, so the state of all days is kept.  Updated (day, record) rows of each
-micro-batch go to a commit log; the report keeps the latest value per
-(day, record) and sums per day, so restarts neither lose nor double-count.
+come late by any time, so the state of all days is kept.  The (day, record)
+rows that a micro-batch updates are appended to a Parquet table with the
+batch's number.  The report takes the latest of each (day, record), so a batch
+that is written again after a failure changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aulaspark import schemas
-from aulaspark.streaming.commit_log import CommitLog
+from aulaspark.session import open_table
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("load_date", T.DateType()),
-        T.StructField("ID_VICTIMA", T.LongType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("active", T.IntegerType()),
-        T.StructField("late", T.IntegerType()),
-    ]
-)
+UPDATES_SCHEMA = "load_date date, ID_VICTIMA long, n_rows long, active int, late int, batch_id long"
 
 
-def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
+def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table: str,
                     files_per_batch: int | None = None) -> None:
     """Process every victim-row file now in ``source_dir`` and stop."""
     reader = spark.readStream.schema(schemas.VICTIM_ROWS)
@@ -47,7 +39,6 @@ def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table
             F.max("late").alias("late"),
         )
     )
-    log = CommitLog(spark, table_root)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
@@ -56,8 +47,9 @@ def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table
             "n_rows",
             F.coalesce(F.col("active"), F.lit(0)).cast("int").alias("active"),
             F.coalesce(F.col("late"), F.lit(0)).cast("int").alias("late"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        log.write_batch(out, batch_id)
+        out.write.mode("append").parquet(table)
 
     query = (
         per_record.writeStream.outputMode("update").foreachBatch(commit)
@@ -68,23 +60,11 @@ def run_daily_loads(spark: SparkSession, source_dir: str, checkpoint: str, table
     query.awaitTermination()
 
 
-def _latest_per_record(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("load_date", "ID_VICTIMA").agg(
-        F.max(F.struct("batch_id", "n_rows", "active", "late")).alias("__v")
-    )
-    return latest.select("load_date", "ID_VICTIMA", "__v.n_rows", "__v.active", "__v.late")
-
-
-def current_daily_loads(spark: SparkSession, table_root: str) -> DataFrame:
+def current_daily_loads(spark: SparkSession, table: str) -> DataFrame:
     """Per load day: rows, distinct active records and distinct late records."""
-    latest = _latest_per_record(CommitLog(spark, table_root).committed(STATE_SCHEMA))
+    latest = open_table(spark, table, UPDATES_SCHEMA).groupBy("load_date", "ID_VICTIMA").agg(
+        F.max(F.struct("batch_id", "n_rows", "active", "late")).alias("last")
+    )
     return latest.groupBy("load_date").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("active").cast("long").alias("n_records"),
-        F.sum("late").cast("long").alias("n_late"),
+        F.sum("last.n_rows").alias("n_rows"), F.sum("last.active").alias("n_records"), F.sum("last.late").alias("n_late")
     )
-
-
-def compact_daily_loads(spark: SparkSession, table_root: str) -> int | None:
-    """Fold the committed batches into one snapshot (between stream runs)."""
-    return CommitLog(spark, table_root).compact(STATE_SCHEMA, _latest_per_record)

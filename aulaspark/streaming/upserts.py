@@ -1,84 +1,42 @@
-"""A keyed table kept current by applying deliveries in load order.
+"""A keyed table kept current from deliveries.
 
-Deliveries are grouped by a batch key (the load date); pending batches are
-applied in key order, a few at a time, each commit holding the latest row
-per record id among its batches.  The current table is the latest row per
-id over the committed deltas, ordered by the load timestamp and then the
-commit, so re-applying an old delivery never brings back an older row.
-How many rows each batch key had when it was applied is logged too, and a key
-that has more since is applied again, so a delivery may come for any date at any
-time; every commit is idempotent (see ``commit_log``).  A snapshot commit compacts the deltas so
-reads stay cheap.
-"""
+Deliveries are applied in load order, some months to a write.  A write appends
+the rows that the table lacks, told by their key and load time, and the current
+table is the latest row per key.  So what is stored is the only record of what
+was applied: applying a delivery again adds nothing, a run that was stopped goes
+on where it ended, and rows may come late for any date.
 
-from collections.abc import Sequence
+Rows without a load time are left out; of different rows with one key and load
+time, one is kept.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aulaspark.streaming.commit_log import CommitLog
-
-APPLIED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _latest_per_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in cols]).alias("row"))
-    best = df.groupBy(key).agg(F.max(packed).alias("__best"))
-    return best.select(*[F.col(f"__best.row.{c}").alias(c) for c in cols])
-
+from aulaspark.session import open_table
 
-class KeyedTable:
-    """Upserts by ``key``: the row with the greatest ``order`` column wins."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str, schema: T.StructType):
-        self.log = CommitLog(spark, root)
-        self.applied = CommitLog(spark, f"{root}/applied")
-        self.spark = spark
-        self.key = key
-        self.order = order
-        self.schema = schema
-        self.columns = [f.name for f in schema.fields]
+def apply_deliveries(deliveries: DataFrame, path: str, key: str, order: str, months_per_write: int = 12,
+                     stop_after: int | None = None) -> int:
+    """Bring the table at ``path`` up to date; returns the number of writes.
 
-    def current(self) -> DataFrame:
-        """One row per key: the latest delivered version."""
-        rows = self.log.committed(self.schema)
-        return _latest_per_key(rows, self.key, [self.order, "batch_id"], self.columns)
+    ``order`` is the column with the load date or time.  ``stop_after`` ends the
+    run after so many writes; the next run goes on from there.
+    """
+    stored = open_table(deliveries.sparkSession, path, deliveries.schema).select(key, order)
+    pending = deliveries.filter(F.col(order).isNotNull()).join(stored, [key, order], "left_anti")
+    month = F.trunc(F.col(order), "month")
+    months = [r[0] for r in pending.select(month.alias("month")).distinct().orderBy("month").collect()]
+    chunks = [months[i : i + months_per_write] for i in range(0, len(months), months_per_write)][:stop_after]
+    for chunk in chunks:
+        # A range of the stored column, so that the scan skips other months.
+        rows = pending.filter((F.col(order) >= F.lit(chunk[0])) & (F.col(order) < F.add_months(F.lit(chunk[-1]), 1)))
+        rows.dropDuplicates([key, order]).select(*deliveries.columns).write.mode("append").parquet(path)
+    return len(chunks)
 
-    def apply(self, deliveries: DataFrame, batch: Column, batches_per_commit: int = 31,
-              compact_every: int = 8, stop_after_commits: int | None = None) -> int:
-        """Apply the pending batches of ``deliveries`` in ``batch`` order;
-        returns the number of commits made.  ``stop_after_commits`` stops
-        early (the next call resumes)."""
-        last = self.log.last_commit()
-        keyed = deliveries.withColumn("__batch", batch.cast("string")).filter(F.col("__batch").isNotNull())
-        pending = keyed.groupBy("__batch").count()
-        last_applied = self.applied.last_commit()
-        if last_applied is not None:
-            done = self.applied.committed(APPLIED_SCHEMA).groupBy("key").agg(F.max_by("n", "batch_id").alias("n"))
-            pending = pending.join(done, F.col("__batch") == F.col("key"), "left").filter("n is null or n != count")
-        sizes = {r["__batch"]: r["count"] for r in pending.collect()}
-        keys = sorted(sizes)
-        applied_id = 0 if last_applied is None else last_applied["batch_id"] + 1
-        next_id = 0 if last is None else last["batch_id"] + 1
-        made = 0
-        for start in range(0, len(keys), batches_per_commit):
-            chunk = keys[start:start + batches_per_commit]
-            rows = keyed.filter(F.col("__batch").isin(chunk))
-            delta = _latest_per_key(rows, self.key, [self.order], self.columns)
-            self.log.write_batch(delta, next_id, "delta", chunk[0], chunk[-1])
-            counted = self.spark.createDataFrame([(k, sizes[k]) for k in chunk], APPLIED_SCHEMA)
-            self.applied.write_batch(counted, applied_id, "delta", chunk[0], chunk[-1])
-            applied_id += 1
-            next_id += 1
-            made += 1
-            if compact_every and made % compact_every == 0:
-                self.compact(next_id, chunk[-1])
-                next_id += 1
-            if stop_after_commits is not None and made >= stop_after_commits:
-                break
-        return made
 
-    def compact(self, batch_id: int, through_key: str) -> None:
-        """Write the current table as a snapshot commit."""
-        self.log.write_batch(self.current(), batch_id, "snapshot", None, through_key)
+def current_rows(spark: SparkSession, path: str, schema: T.StructType, key: str, order: str) -> DataFrame:
+    """One row per key: the one loaded last."""
+    latest = F.max(F.struct(F.col(order).alias("_order"), F.struct(*schema.names).alias("row")))
+    return open_table(spark, path, schema).groupBy(key).agg(latest.alias("_latest")).select("_latest.row.*")

@@ -14,7 +14,7 @@ from aulaspark.operators.timing import running_event_count
 from aulaspark.plans import quality
 from aulaspark.sources import delimited, tables
 from aulaspark.streaming.daily_loads import current_daily_loads, run_daily_loads
-from aulaspark.streaming.upserts import KeyedTable
+from aulaspark.streaming.upserts import apply_deliveries, current_rows
 
 
 def test_copies_are_counted_alike_without_broadcast_joins(spark, odd_dir):
@@ -46,12 +46,12 @@ def test_daily_loads_count_files_that_come_late(spark, small_dir):
 def test_keyed_table_takes_more_rows_for_dates_already_applied(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.DateType()), T.StructField("v", T.StringType())])
     day = lambda n: dt.date(2020, 1, n)
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="aulaspark-keyed-"), "id", "at", schema)
+    path = f"{tempfile.mkdtemp(prefix='aulaspark-keyed-')}/table"
     first = [(1, day(2), "a"), (2, day(3), "b")]
-    apply = lambda rows: table.apply(spark.createDataFrame(rows, schema), F.col("at"))
+    apply = lambda rows: apply_deliveries(spark.createDataFrame(rows, schema), path, "id", "at")
     assert apply(first) == 1 and apply(first) == 0
     assert apply([*first, (3, day(3), "same day"), (4, day(1), "older"), (1, day(1), "old")]) == 1
-    assert {tuple(r) for r in table.current().select("id", "v").collect()} == {(1, "a"), (2, "b"), (3, "same day"), (4, "older")}
+    assert {tuple(r) for r in current_rows(spark, path, schema, "id", "at").select("id", "v").collect()} == {(1, "a"), (2, "b"), (3, "same day"), (4, "older")}
 
 
 def test_repeated_periods_count_once(spark):

@@ -1,32 +1,29 @@
-"""The keyed victims table: resuming after a stop and re-applying batches
+"""The keyed victims table: resuming after a stop and re-applying deliveries
 give the same final table as one uninterrupted run."""
 
-import uuid
-
 from pyspark.sql import functions as F
 
 from aulaspark.plans import loads
-from aulaspark.session import work_dir
+from aulaspark.session import new_table_path
 from aulaspark.sources import tables
-from aulaspark.streaming.upserts import KeyedTable
+from aulaspark.streaming.upserts import apply_deliveries, current_rows
 from tests.compare import assert_same_rows, duck
 
 
 def test_resume_and_reapply(spark, odd_dir):
     deliveries = tables.victim_rows(spark, odd_dir).select(*loads.VICTIM_TABLE_COLUMNS)
-    batch = F.to_date(F.col("FECHA_CARGA"))
-    root = f"{work_dir(spark)}/keyed-test-{uuid.uuid4().hex}"
-    table = KeyedTable(spark, root, "ID_VICTIMA", "FECHA_CARGA", deliveries.schema)
-    made = table.apply(deliveries, batch, batches_per_commit=400, compact_every=2, stop_after_commits=3)
-    assert made == 3
-    resumed = KeyedTable(spark, root, "ID_VICTIMA", "FECHA_CARGA", deliveries.schema)
-    resumed.apply(deliveries, batch, batches_per_commit=400, compact_every=2)
-    assert resumed.apply(deliveries, batch) == 0
-    before = resumed.current()
+    path, columns = new_table_path(spark, "keyed-test"), ("ID_VICTIMA", "FECHA_CARGA")
+    assert apply_deliveries(deliveries, path, *columns, stop_after=3) == 3
+    stored = spark.read.parquet(path).count()
+    assert 0 < stored < deliveries.select("ID_VICTIMA").distinct().count()
+    # A write that broke off left some of a later year's rows behind.
+    last = deliveries.agg(F.max("FECHA_CARGA")).first()[0]
+    deliveries.filter((F.year("FECHA_CARGA") == last.year) & (F.col("ID_VICTIMA") % 2 == 0)).write.mode("append").parquet(path)
+    assert apply_deliveries(deliveries, path, *columns) > 0
+    assert apply_deliveries(deliveries, path, *columns) == 0
     con = duck(odd_dir)
-    assert_same_rows(before, con, loads.FINAL_VICTIM_TABLE_SQL)
-    # Re-deliver the oldest day's rows as a new batch: nothing older wins.
-    oldest = deliveries.agg(F.min(batch)).first()[0]
-    again = deliveries.filter(batch == F.lit(oldest)).withColumn("FECHA_CARGA", F.col("FECHA_CARGA"))
-    resumed.log.write_batch(again, 10_000, "delta", "9999-12-31", "9999-12-31")
-    assert_same_rows(resumed.current(), con, loads.FINAL_VICTIM_TABLE_SQL)
+    assert_same_rows(current_rows(spark, path, deliveries.schema, *columns), con, loads.FINAL_VICTIM_TABLE_SQL)
+    # An older state of every record arrives last: nothing older wins.
+    older = deliveries.withColumns({"FECHA_CARGA": F.expr("FECHA_CARGA - interval 400 days"), "ESTADO_CASO": F.lit(7)})
+    assert apply_deliveries(older, path, *columns) > 0
+    assert_same_rows(current_rows(spark, path, deliveries.schema, *columns), con, loads.FINAL_VICTIM_TABLE_SQL)
