@@ -20,21 +20,24 @@ def category_counts(df: DataFrame, keys: Sequence[str], id_col: str | None,
     """Distinct ``id_col`` per key group, category and level, in long form
     (rows, when ``id_col`` is None).
 
-    Each row is unpivoted into one (category, level) row per category and all
-    categories are counted in one aggregate and one shuffle.  A null level is
-    the text 'null'.
+    With ``id_col`` the rows of one id are first brought down to its levels in
+    each category, so copies are gone before the categories are spread into rows
+    and a plain count is left.  A null level is the text 'null'.
     """
-    cats = F.array(
-        *[
-            F.struct(F.lit(cat).alias("category"), F.coalesce(col.cast("string"), F.lit("null")).alias("level"))
-            for cat, col in categories.items()
-        ]
-    )
+    levels = {cat: F.coalesce(col.cast("string"), F.lit("null")) for cat, col in categories.items()}
     if id_col is None:
+        cats = F.array(*[F.struct(F.lit(cat).alias("category"), level.alias("level")) for cat, level in levels.items()])
         long = df.select(*keys, F.inline(cats))
-        return long.groupBy(*keys, "category", "level").agg(F.count(F.lit(1)).alias(name))
-    long = df.select(*keys, id_col, F.inline(cats))
-    return long.groupBy(*keys, "category", "level").agg(F.count_distinct(id_col).alias(name))
+    else:
+        sets = df.filter(F.col(id_col).isNotNull()).groupBy(*keys, id_col).agg(
+            F.map_from_arrays(
+                F.array(*map(F.lit, levels)), F.array(*[F.collect_set(level) for level in levels.values()])
+            ).alias("__levels")
+        )
+        long = sets.select(*keys, F.explode("__levels").alias("category", "__level")).select(
+            *keys, "category", F.explode("__level").alias("level")
+        )
+    return long.groupBy(*keys, "category", "level").agg(F.count(F.lit(1)).alias(name))
 
 
 def wide_counts(long_counts: DataFrame, keys: Sequence[str],

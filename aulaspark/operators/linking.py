@@ -51,11 +51,11 @@ def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame |
     the time at which the complaint was loaded, as ``complaint_loaded``.
 
     The case code is the join key.  One mass case may carry a large share of
-    the victim rows: cases holding more than a partition's share are found
-    first (``hot``; pass ``{}`` for a stream) and their victim rows are
-    spread over salts, with the few matching complaint rows replicated.
+    the victim rows, and many complaints too: cases that make more than a
+    partition's share of pairs are found first (``hot``; pass ``{}`` for a
+    stream), and both their victims and their complaints are cut into pieces.
     """
-    from aulaspark.operators.skew import hot_keys, salted_join
+    from aulaspark.operators.skew import grid_join, hot_pairs
 
     v = with_victim_codes(active(victims, "ESTADO_CASO").drop("RELACION_INFRACTOR"))
     c = active(complaints, "STS_ESTADO").filter(F.col("COD_AMIE").isNotNull()).select(
@@ -65,8 +65,8 @@ def link_cases(victims: DataFrame, complaints: DataFrame, calendars: DataFrame |
         cal = calendars.select(F.col("amie").alias("__amie"), "calendar")
         c = c.join(cal, c["COD_AMIE"] == cal["__amie"], "left").drop("__amie")
     if hot is None:
-        hot = hot_keys(v.select("CODIGO_CASO"), "CODIGO_CASO")
-    pairs = salted_join(v, c, "CODIGO_CASO", "inner", hot, [F.col(c) for c in v.columns])
+        hot = hot_pairs(v, c, "CODIGO_CASO")
+    pairs = grid_join(v, c, "CODIGO_CASO", hot)
     return pairs.withColumn(
         "offence_code",
         recode.fallback_recode(F.col("filed_offence_code"), F.col("DELITO_FISCALIA")),

@@ -6,8 +6,9 @@ one partial aggregate and a distributed top-k, the keys holding more than
 ``MIN_HOT_ROWS`` rows (at most ``MAX_HOT_KEYS`` of them) and how many
 pieces each needs.  ``salted_join`` spreads each hot key's rows
 on the large side over that many salts and replicates the matching rows of
-the other side once per salt; all other keys join as usual.  The result is
-the same as the plain join.
+the other side once per salt; all other keys join as usual.  Where both sides
+may hold many rows of a key, ``hot_pairs`` and ``grid_join`` split both of them.
+The result is the same as the plain join.
 """
 
 import math
@@ -73,3 +74,39 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: dict,
         F.explode(F.when(F.col("__n_salts").isNotNull(), all_salts).otherwise(F.array(F.lit(0).cast("long")))),
     ).drop("__n_salts")
     return b.join(s, [key, "__salt"], how).drop("__salt")
+
+
+def hot_pairs(left: DataFrame, right: DataFrame, key: str) -> dict:
+    """Keys on which ``left`` and ``right`` make more than ``MIN_HOT_ROWS`` pairs,
+    mapped to the number of pieces for each side.
+
+    The pieces form a grid with about ``ROWS_PER_SALT`` pairs in each cell, and
+    the side with more rows is cut into more pieces, so few rows are replicated.
+    """
+    sides = left.select(key, F.lit(1).alias("__l"), F.lit(0).alias("__r")).unionAll(right.select(key, F.lit(0), F.lit(1)))
+    counts = sides.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
+    pairs = F.col("__l").cast("double") * F.col("__r")
+    rows = counts.filter(pairs > MIN_HOT_ROWS).orderBy(pairs.desc()).limit(MAX_HOT_KEYS).collect()
+    pieces = {}
+    for r in rows:
+        cells = r["__l"] * r["__r"] / ROWS_PER_SALT
+        right_pieces = min(r["__r"], max(1, round(math.sqrt(cells * r["__r"] / r["__l"]))))
+        pieces[r[key]] = (min(r["__l"], math.ceil(cells / right_pieces)), right_pieces)
+    return pieces
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, pieces: dict) -> DataFrame:
+    """The inner join on ``key``; each key in ``pieces`` (see ``hot_pairs``) has
+    both sides cut, and every piece of one meets every piece of the other."""
+    if not pieces:
+        return left.join(right, key)
+    schema = T.StructType([T.StructField("__hot_key", left.schema[key].dataType)]).add("__ls", "long").add("__rs", "long")
+    table = F.broadcast(left.sparkSession.createDataFrame([(k, *n) for k, n in pieces.items()], schema))
+
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        known = side.join(table, side[key] == table["__hot_key"], "left").fillna(1, ["__ls", "__rs"])
+        # Dealt by content, so a task that runs again deals its rows alike.
+        piece = F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), F.col(own))
+        return known.withColumn(own, piece).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("__hot_key")
+
+    return cut(left, "__ls", "__rs").join(cut(right, "__rs", "__ls"), [key, "__ls", "__rs"]).drop("__ls", "__rs")

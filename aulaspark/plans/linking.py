@@ -1,5 +1,7 @@
 """Jobs linking victims to complaints and schools, and case counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,17 @@ def latest_calendar_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.latest_calendar(tables.school_years(spark, data_dir))
 
 
-def labelled_pairs(spark: SparkSession, data_dir: str, loaded: bool = False) -> DataFrame:
+def labelled_pairs(spark: SparkSession, data_dir: str, loaded: bool = False,
+                   once_by: Sequence[str] | None = None) -> DataFrame:
     """Linked pairs with the school's latest calendar and the complaint's
     school year (null where it cannot be assigned); see ``link_cases`` for
-    ``loaded``."""
+    ``loaded``.  With ``once_by``, complaints of a case that are equal in these
+    columns are linked once, for counts that copies must not swell."""
+    complaints = tables.case_reports(spark, data_dir)
+    if once_by is not None:
+        complaints = complaints.dropDuplicates(["CODIGO_CASO", "STS_ESTADO", *once_by])
     joined = linking.link_cases(
-        tables.victim_rows(spark, data_dir), tables.case_reports(spark, data_dir),
+        tables.victim_rows(spark, data_dir), complaints,
         calendars=latest_calendar_per_school(spark, data_dir), loaded=loaded,
     )
     return joined.withColumn(
@@ -55,13 +62,13 @@ def assign_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_year_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active victims per school and school year of complaint."""
-    labelled = labelled_pairs(spark, data_dir).filter(F.col("school_year").isNotNull())
+    labelled = labelled_pairs(spark, data_dir, once_by=["COD_AMIE"]).filter(F.col("school_year").isNotNull())
     return counts.distinct_count(labelled, ["COD_AMIE", "school_year"], "ID_VICTIMA", "n_cases")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct victims per school, school year, category and level, long form."""
-    labelled = labelled_pairs(spark, data_dir).filter(F.col("school_year").isNotNull())
+    labelled = labelled_pairs(spark, data_dir, once_by=linking.COMPLAINT_FIELDS).filter(F.col("school_year").isNotNull())
     return counts.category_counts(
         labelled,
         ["COD_AMIE", "school_year"],

@@ -27,6 +27,21 @@ def test_salted_join_equals_plain_join(spark):
         assert got == want
 
 
+def test_both_sides_of_a_large_key_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    # Made-up rows: "hot" is large on both sides and holds copies; "one" has a single partner.
+    left = spark.createDataFrame([("hot", i // 2) for i in range(300)] + [("one", 1), ("x", 2), (None, 3)], "k string, v int")
+    right = spark.createDataFrame([("hot", i // 3) for i in range(90)] + [("one", 5), (None, 6)], "k string, w int")
+    pieces = skew.hot_pairs(left, right, "k")
+    assert pieces.keys() == {"hot"}
+    a, b = pieces["hot"]
+    assert a > b > 1 and 300 * 90 / (a * b) <= 500
+    joined = skew.grid_join(left, right, "k", pieces)
+    assert joined.columns == ["k", "v", "w"]
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
@@ -41,12 +56,17 @@ def test_jobs_with_salting_forced(spark, odd_dir, monkeypatch, job, sql):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 7)
     calls = []
-    real = skew.salted_join
 
-    def recording(big, small, key, how, hot, spread_by):
-        calls.append(len(hot))
-        return real(big, small, key, how, hot, spread_by)
+    def record(name, position):
+        real = getattr(skew, name)
+
+        def recording(*args):
+            calls.append(len(args[position]))
+            return real(*args)
+
+        monkeypatch.setattr(skew, name, recording)
 
-    monkeypatch.setattr(skew, "salted_join", recording)
+    record("salted_join", 4)
+    record("grid_join", 3)
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
     assert calls and max(calls) > 0
