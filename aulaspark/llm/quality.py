@@ -28,6 +28,8 @@ from aulaspark.llm.words import map_texts, report
 PIECE_BYTES = 2048
 DICTIONARY_BYTES = 1 << 17
 LEVEL = 3
+# Multiples of it, less their whole part, spread evenly between 0 and 1.
+GOLDEN = (5**0.5 - 1) / 2
 # Labelled texts learned from, half of each label.
 SAMPLE_TEXTS = 4000
 # Of each text in the sample, this much goes into a dictionary at most.
@@ -67,9 +69,12 @@ def compressed_sizes(text: str, good: bytes, bad: bytes) -> tuple[float, float]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Dictionary content: pieces of the texts, spread over all of them."""
-    share = max(PIECE_BYTES // 4, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(text.encode()[:share] for text in texts)[-DICTIONARY_BYTES:]
+    """Dictionary content: an equal share of every text, each from another place."""
+    share, pieces = max(1, DICTIONARY_BYTES // max(1, len(texts))), []
+    for i, data in enumerate(text.encode() for text in texts):
+        start = int(i * GOLDEN % 1 * max(0, len(data) - share))
+        pieces.append(data[start : start + share])
+    return b"\n".join(pieces)
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
