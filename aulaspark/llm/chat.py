@@ -6,12 +6,14 @@ with a name, and a mask marks the characters to learn from.  System turns stay
 system turns and have no point of view of their own.
 
 A dialogue is rendered in parts of SEGMENT_TURNS turn numbers, so no group of
-rows grows with the length of a dialogue; its parts in order make up the whole.
+rows grows with the length of a dialogue.  Each later part starts with the system
+turns that the dialogue opened with (those of the first part that has any), so
+that it can be learned from by itself; the other turns in order make up the whole.
 
 Defined results: rows without a conversation id are left out; a row that
 repeats another in all of conversation, turn, role and text is rendered once;
 turns with equal numbers go by role, then text, and turns without a number
-come first; a null role is ``unknown`` and a null text is empty; dialogues with
+come first, in part 0; a null role is ``unknown`` and a null text is empty; dialogues with
 system turns only yield nothing.  Markers inside texts are broken up, so a text
 cannot start or end a turn.
 """
@@ -61,18 +63,22 @@ def render_perspectives(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
     """One row per conversation, speaker and segment: the rendered text, its
-    mask (character ranges to learn from) and its number of turns."""
+    mask (character ranges to learn from) and its number of turns, repeated system
+    turns included."""
     clean = lambda c: F.replace(c, F.lit("<|im_"), F.lit("<| im_"))
     said = turns.filter(F.col(conversation).isNotNull()).select(
         F.col(conversation).alias("conversation"),
-        F.coalesce(F.floor(F.col(turn) / SEGMENT_TURNS), F.lit(-1)).cast("long").alias("segment"),
+        F.coalesce(F.floor(F.col(turn) / SEGMENT_TURNS), F.lit(0)).cast("long").alias("segment"),
         F.col(turn).alias("turn"),
         F.regexp_replace(clean(F.coalesce(F.col(role), F.lit("unknown"))), "\\s+", " ").alias("role"),
         clean(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     ).distinct()
-    segments = said.groupBy("conversation", "segment").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    )
+    listed = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    segments = said.groupBy("conversation", "segment").agg(listed)
+    system = said.filter(F.col("role") == "system").groupBy("conversation", "segment").agg(listed)
+    openings = system.groupBy("conversation").agg(F.min(F.struct("segment", "turns")).alias("opening"))
+    repeated = F.when(F.col("opening.segment") < F.col("segment"), F.concat("opening.turns", "turns")).otherwise(F.col("turns"))
+    segments = segments.join(openings, "conversation", "left").withColumn("turns", repeated)
     speakers = said.filter(F.col("role") != "system").select("conversation", F.col("role").alias("speaker")).distinct()
     messages = segments.join(speakers, "conversation").withColumn("messages", _messages(F.col("turns"), F.col("speaker")))
     pieces = F.transform("messages", lambda m: F.concat(m["header"], m["content"], F.lit("\n")))
