@@ -73,10 +73,11 @@ def render_perspectives(
         F.regexp_replace(clean(F.coalesce(F.col(role), F.lit("unknown"))), "\\s+", " ").alias("role"),
         clean(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     ).distinct()
-    listed = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    segments = said.groupBy("conversation", "segment").agg(listed)
-    system = said.filter(F.col("role") == "system").groupBy("conversation", "segment").agg(listed)
-    openings = system.groupBy("conversation").agg(F.min(F.struct("segment", "turns")).alias("opening"))
+    segments = said.groupBy("conversation", "segment").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    )
+    system = segments.select("conversation", "segment", F.filter("turns", lambda t: t["role"] == "system").alias("turns"))
+    openings = system.filter(F.size("turns") > 0).groupBy("conversation").agg(F.min(F.struct("segment", "turns")).alias("opening"))
     repeated = F.when(F.col("opening.segment") < F.col("segment"), F.concat("opening.turns", "turns")).otherwise(F.col("turns"))
     segments = segments.join(openings, "conversation", "left").withColumn("turns", repeated)
     speakers = said.filter(F.col("role") != "system").select("conversation", F.col("role").alias("speaker")).distinct()
