@@ -17,32 +17,43 @@ from pyspark.sql import functions as F
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column],
-                          salt: bool = True) -> DataFrame:
+                          salt: bool = True, keys_as: str | None = None) -> DataFrame:
     """Add one column per ``aggs`` entry, computed over each key group.
 
     Equivalent to ``agg.over(Window.partitionBy(keys))`` with null keys
-    forming their own group, but skew-safe (see the module note).
+    forming their own group, but skew-safe (see the module note).  With
+    ``keys_as`` the keys come as one struct column of that name; grouping by it
+    and more columns needs no further shuffle.
     """
-    from aulaspark.operators.skew import hot_keys_from_counts, salted_join
-
-    tagged = df.withColumn("__gk", F.struct(*[F.col(k) for k in keys]))
-    grouped = tagged.groupBy("__gk").agg(
-        *[expr.alias(name) for name, expr in aggs.items()], F.count(F.lit(1)).alias("__gn")
-    )
-    if salt:
-        hot = hot_keys_from_counts(grouped, "__gk", "__gn")
-    else:
-        hot = {}
+    from aulaspark.operators.skew import hot_keys, salted_join
+
+    # The keys travel once, inside the struct, and come out of it at the end.
+    rest = [c for c in df.columns if c not in keys]
+    tagged = df.select(F.struct(*keys).alias("__gk"), *rest)
+    named = df.withColumn("__gk", F.struct(*keys))
+    grouped = named.groupBy("__gk").agg(*[expr.alias(name) for name, expr in aggs.items()])
+    hot = hot_keys(tagged, "__gk") if salt else {}
     # Salts come from the rows themselves, so a task that is run again deals them alike.
-    joined = salted_join(tagged, grouped.drop("__gn"), "__gk", "left", hot, [F.col(c) for c in df.columns])
-    return joined.drop("__gk")
+    joined = salted_join(tagged, grouped, "__gk", "left", hot, [F.col(c) for c in tagged.columns])
+    if keys_as is not None:
+        return joined.withColumnRenamed("__gk", keys_as)
+    return joined.select(*[F.col(f"__gk.{c}").alias(c) if c in keys else F.col(c) for c in df.columns], *aggs)
 
 
 def prefer_identified(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Within each key group drop rows whose ``id_col`` is null, unless no row
-    of the group has one."""
-    counted = with_group_aggregates(df, keys, {"__n_ids": F.count(id_col)})
-    return counted.filter(F.col(id_col).isNotNull() | (F.col("__n_ids") == 0)).drop("__n_ids")
+    of the group has one.
+
+    Rows with an id always stay, so only those without one look for an
+    identified row of their group.
+    """
+    from aulaspark.operators.skew import hot_keys, salted_join
+
+    identified = df.filter(F.col(id_col).isNotNull())
+    others = df.filter(F.col(id_col).isNull()).withColumn("__gk", F.struct(*keys))
+    known = identified.select(F.struct(*keys).alias("__gk")).distinct().withColumn("__known", F.lit(True))
+    found = salted_join(others, known, "__gk", "left", hot_keys(others, "__gk"), [F.col(c) for c in df.columns])
+    return identified.unionByName(found.filter(F.col("__known").isNull()).select(df.columns))
 
 
 def sort_key(cols: Sequence[str], descending: Sequence[str] = ()) -> list[Column]:
@@ -65,6 +76,8 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the minimum of a struct is a partial aggregate, so the survivor does not
     depend on partitioning or file order.
     """
-    packed = F.struct(*sort_key(order), F.struct(*[F.col(c) for c in keep]).alias("row"))
+    # Columns that are in the order are not carried a second time.
+    carried = [c for c in keep if c not in order]
+    packed = F.struct(*sort_key(order), *[F.col(c).alias(f"{c}__kept") for c in carried])
     best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.row.{c}").alias(c) for c in keep])
+    return best.select(*keys, *[F.col(f"__best.{c}__{'kept' if c in carried else 'value'}").alias(c) for c in keep])

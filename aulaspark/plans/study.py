@@ -24,6 +24,9 @@ from aulaspark.session import new_table_path, write_table
 from aulaspark.sources import delimited, tables
 
 PERSON = ["name_plain", "NUM_CEDULA"]
+# What the person steps read of a labelled linked pair.
+PERSON_FIELDS = (*study.PERSON_KEYS, "calendar", "NUM_EDAD", "offence_code", "support_plan", "pregnancy",
+                 "FEC_INGRESO_DENUNCIA_DIST", "FECHA_ING_DEN_DIST")
 
 
 def collapse_people(labelled: DataFrame) -> DataFrame:
@@ -49,10 +52,12 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
             "__plan": F.max("support_plan"),
             "__pregnancy": F.max("pregnancy"),
         },
+        keys_as="person",
     )
     person = person.select(
+        "person",
         *[c for c in rows.columns if c not in (
-            "NUM_EDAD", "grade_index", "FEC_INGRESO_DENUNCIA_DIST", "FECHA_ING_DEN_DIST",
+            *PERSON, "NUM_EDAD", "grade_index", "FEC_INGRESO_DENUNCIA_DIST", "FECHA_ING_DEN_DIST",
             "disability", "support_plan", "pregnancy")],
         F.col("__age").alias("NUM_EDAD"),
         F.col("__grade").alias("grade_index"),
@@ -62,7 +67,7 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
         F.col("__plan").alias("support_plan"),
         F.col("__pregnancy").alias("pregnancy"),
     )
-    return person.groupBy(*study.PERSON_KEYS).agg(
+    collapsed = person.groupBy("person", *[k for k in study.PERSON_KEYS if k not in PERSON]).agg(
         F.min("NUM_EDAD").alias("NUM_EDAD"),
         F.max("offence_code").alias("offence_code"),
         F.max("support_plan").alias("support_plan"),
@@ -70,6 +75,7 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
         F.min("FEC_INGRESO_DENUNCIA_DIST").alias("complaint_date"),
         F.min("FECHA_ING_DEN_DIST").alias("filing_date"),
     )
+    return collapsed.select("person.*", *collapsed.columns[1:])
 
 
 def one_row_per_person(collapsed: DataFrame, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
@@ -92,7 +98,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = linking_plans.labelled_pairs(spark, data_dir).filter(
         F.col("calendar").isNotNull() & F.col("school_year").isNotNull()
     )
-    return write_table(labelled, "labelled-pairs")
+    return write_table(labelled.select(*PERSON_FIELDS), "labelled-pairs")
 
 
 def collapse_person_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,21 @@ def test_timing_fixture(spark):
         ("C", 2017): (None, 0, 0, -1, 0, 0),
         ("C", 2018): (None, 0, 0, 0, 0, 1),
     }
+
+
+def test_person_steps_shuffle_rows_no_more_than_needed(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("a", "1", 2), (None, None, 3)], "k string, i string, v int")
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    with_min = groups.with_group_aggregates(rows.hint("merge"), ["k"], {"m": F.min("v")}, keys_as="key")
+    assert exchanges(with_min.groupBy("key", "i").agg(F.max("m"))) == exchanges(with_min)
+    assert {tuple(r) for r in groups.prefer_identified(rows, ["k"], "i").collect()} == {("a", "1", 2), (None, None, 3)}
+
+
+def test_timing_takes_one_window(spark):
+    panel = spark.createDataFrame([("T", None, 1), ("T", 2017, 3), ("T", 2017, None)], "unit string, year int, n_cases long")
+    out = timing.treatment_timing(panel)
+    assert sorted((r["year"] or 0, r["running"]) for r in out.collect()) == [(0, 1), (2017, 2), (2017, 2)]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1

@@ -201,3 +201,7 @@ def test_wide_panel_counts_match_pandas(spark, odd_dir):
             got = _value(row[column])
             assert got == want, (key, column, got, want)
     assert matched > 0
+
+
+def test_labelled_rows_hold_only_what_the_person_steps_read(spark, odd_dir):
+    assert set(study.labelled_rows(spark, odd_dir).columns) == set(study.PERSON_FIELDS)
