@@ -56,14 +56,15 @@ def estimates_by_load_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_key_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline estimate with people told apart by name alone, and by name
     and national ID."""
-    collapsed = write_table(study_plans.collapse_people(study_plans.labelled_rows(spark, data_dir)), "collapsed-people")
+    ways = {"name": ["name_plain"], "name_and_id": study_plans.PERSON}
+    people = study_plans.people_by(study_plans.labelled_rows(spark, data_dir), *ways.values())
+    both = write_table(people.groupBy("way", "COD_AMIE", "school_year").agg(F.count(F.lit(1)).alias("n_people")), "school-year-people")
     registry = linking.study_registry(tables.school_years(spark, data_dir)).select(
         text.upper_code(F.col("amie")).alias("amie"), "anio_lectivo", "abandono"
     )
     out = []
-    for name, keys in (("name", ["name_plain"]), ("name_and_id", study_plans.PERSON)):
-        people = study_plans.one_row_per_person(collapsed, keys)
-        counts = write_table(people.groupBy("COD_AMIE", "school_year").agg(F.count(F.lit(1)).alias("n_people")), "school-year-people")
+    for way, name in enumerate(ways):
+        counts = both.filter(F.col("way") == way)
         schools = registry.join(counts, (F.col("amie") == F.col("COD_AMIE")) & (F.col("anio_lectivo") == F.col("school_year")), "left_semi")
         treated = schools.select("amie").distinct().withColumn("D", F.lit(1))
         year = periods.start_year(F.col("anio_lectivo"))

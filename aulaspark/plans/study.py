@@ -10,6 +10,7 @@ panel and ``study_report`` fits the study's models on it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from aulaspark import study
 from aulaspark.functions import periods, text
-from aulaspark.operators import columns, correlation, counts, describe, event_study, groups, linking, regression, timing
+from aulaspark.operators import columns, correlation, counts, describe, event_study, groups, linking, regression, skew, timing
 from aulaspark.plans import linking as linking_plans
 from aulaspark.plans import registry as registry_plans
 from aulaspark.session import new_table_path, write_table
@@ -29,7 +30,7 @@ PERSON_FIELDS = (*study.PERSON_KEYS, "calendar", "NUM_EDAD", "offence_code", "su
                  "FEC_INGRESO_DENUNCIA_DIST", "FECHA_ING_DEN_DIST")
 
 
-def collapse_people(labelled: DataFrame) -> DataFrame:
+def collapse_people(labelled: DataFrame, large: bool = True) -> DataFrame:
     """From labelled linked pairs to collapsed person records.
 
     Rows without a calendar or school year are dropped.  Per person (folded
@@ -37,7 +38,8 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
     person's minimum and the three flags the person's maximum; then rows are
     collapsed over the study's thirteen keys, taking the highest offence code
     and flags and the earliest dates.  The school year stays as assigned from
-    each row's own complaint date.
+    each row's own complaint date.  ``large`` says that one person may hold a
+    large share of the rows.
     """
     rows = labelled.filter(F.col("calendar").isNotNull() & F.col("school_year").isNotNull())
     person = groups.with_group_aggregates(
@@ -52,10 +54,13 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
             "__plan": F.max("support_plan"),
             "__pregnancy": F.max("pregnancy"),
         },
-        keys_as="person",
+        salt=large,
+        keys_as="person" if large else None,
     )
+    # One struct after a join on it, plain columns where the rows lie together by name.
+    key = ["person"] if large else PERSON
     person = person.select(
-        "person",
+        *key,
         *[c for c in rows.columns if c not in (
             *PERSON, "NUM_EDAD", "grade_index", "FEC_INGRESO_DENUNCIA_DIST", "FECHA_ING_DEN_DIST",
             "disability", "support_plan", "pregnancy")],
@@ -67,7 +72,7 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
         F.col("__plan").alias("support_plan"),
         F.col("__pregnancy").alias("pregnancy"),
     )
-    collapsed = person.groupBy("person", *[k for k in study.PERSON_KEYS if k not in PERSON]).agg(
+    collapsed = person.groupBy(*key, *[k for k in study.PERSON_KEYS if k not in PERSON]).agg(
         F.min("NUM_EDAD").alias("NUM_EDAD"),
         F.max("offence_code").alias("offence_code"),
         F.max("support_plan").alias("support_plan"),
@@ -75,18 +80,19 @@ def collapse_people(labelled: DataFrame) -> DataFrame:
         F.min("FEC_INGRESO_DENUNCIA_DIST").alias("complaint_date"),
         F.min("FECHA_ING_DEN_DIST").alias("filing_date"),
     )
-    return collapsed.select("person.*", *collapsed.columns[1:])
+    return collapsed.select("person.*", *collapsed.columns[1:]) if large else collapsed
 
 
-def one_row_per_person(collapsed: DataFrame, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
+def one_row_per_person(collapsed: DataFrame, keys: Sequence[str] = ("name_plain",), large: bool = True) -> DataFrame:
     """Drop people without a filing date, prefer rows with a national ID
     within each name, then keep the first row per ``keys`` in key order.
 
     By name alone, people who share a name become one; by ``PERSON`` (name and
-    national ID) they stay apart.
+    national ID) they stay apart.  ``large`` says that one name may hold a large
+    share of the rows.
     """
     dated = collapsed.filter(F.col("filing_date").isNotNull())
-    identified = groups.prefer_identified(dated, ["name_plain"], "NUM_CEDULA")
+    identified = groups.prefer_identified(dated, ["name_plain"], "NUM_CEDULA", salt=large)
     order = [k for k in study.PERSON_KEYS if k not in keys]
     keep = [c for c in identified.columns if c not in keys]
     return groups.first_per_group(identified, keys, order, keep)
@@ -106,11 +112,27 @@ def collapse_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_people(labelled_rows(spark, data_dir))
 
 
+def people_by(labelled: DataFrame, *ways: Sequence[str]) -> DataFrame:
+    """The people of written linked pairs, one row each, for every way of telling
+    them apart (see ``one_row_per_person`` for its keys); ``way`` is its position.
+
+    People of different names never meet, so the pairs are shuffled once, by name.
+    """
+
+    def steps(rows: DataFrame, large: bool) -> DataFrame:
+        collapsed = collapse_people(rows, large)
+        if large:
+            collapsed = write_table(collapsed, "collapsed-people")
+        people = [one_row_per_person(collapsed, keys, large).withColumn("way", F.lit(i)) for i, keys in enumerate(ways)]
+        return reduce(DataFrame.unionByName, people)
+
+    return skew.each_part(labelled, "name_plain", steps)
+
+
 def resolve_people(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
     """One cleaned, linked, school-year-labelled row per person (see
     ``one_row_per_person`` for ``keys``), written as a table."""
-    collapsed = write_table(collapse_people(labelled_rows(spark, data_dir)), "collapsed-people")
-    return write_table(one_row_per_person(collapsed, keys), "people")
+    return write_table(people_by(labelled_rows(spark, data_dir), keys).drop("way"), "people")
 
 
 def people_per_school_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from aulaspark.operators import groups, timing
+from aulaspark.operators import groups, skew, timing
 from aulaspark.plans import study
+from aulaspark.session import write_table
+from aulaspark.sources import tables
 
 D = datetime.date
 
@@ -50,6 +52,30 @@ def test_people_collapse_to_one_row_per_name(spark):
         assert {tuple(r) for r in apart.collect()} == {("A", "001"), ("B", None), ("D", "003"), ("D", "004")}
 
 
+def test_pairs_are_shuffled_once_for_all_person_steps(spark, odd_dir):
+    for ways in ([["name_plain"]], [["name_plain"], study.PERSON]):
+        people = study.people_by(study.labelled_rows(spark, odd_dir), *ways)
+        people.collect()
+        plan = people._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert sum("Exchange hashpartitioning" in x or "Exchange (" in x for x in plan.splitlines() if "Reused" not in x) == 1
+
+
+def test_large_names_and_schools_give_the_same_people_and_panel(spark, odd_dir, monkeypatch):
+    labelled = study.labelled_rows(spark, odd_dir)
+    registry = tables.school_years(spark, odd_dir)
+
+    def found():
+        people = write_table(study.people_by(labelled, ["name_plain"], study.PERSON), "people")
+        panel = study.build_wide_panel(people.filter("way = 0").drop("way"), registry)
+        return [sorted(map(repr, (tuple(r[c] for c in sorted(df.columns)) for r in df.collect()))) for df in (people, panel)]
+
+    together = found()
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 30)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    assert skew.hot_keys(labelled, "name_plain")
+    assert found() == together
+
+
 def test_null_keys_form_one_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 5), ("x", 2)], "k string, v int")
     got = {(r["k"], r["v"], r["m"]) for r in groups.with_group_aggregates(df, ["k"], {"m": F.min("v")}).collect()}
