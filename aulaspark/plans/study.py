@@ -180,18 +180,18 @@ def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows of the study period with the people counts spread into
     one column per category level.
 
-    The counts are taken in one long aggregate; declared levels come first in
-    the study's column order and any other level found in the data follows
-    after all declared blocks (so declared positions never move), sorted.
+    People are shuffled once, by school, and counted there, first in long form.
+    Declared levels come first in the study's column order and any other level
+    found in the data follows after all declared blocks (so declared positions
+    never move), sorted.
     Cells without people stay null.  One join to the registry.
     """
     blocks = panel_blocks()
     keys = ["COD_AMIE", "school_year"]
-    long = counts.category_counts(people, keys, None, {cat: col for cat, col, _ in blocks}, name="n")
-    long = write_table(long, "panel-counts")
+    categories = {cat: col for cat, col, _ in blocks}
     declared = {(cat, lv) for cat, _, levels in blocks for lv, _ in levels}
     # Each level is a column of the panel, however many there are.
-    found = long.select("category", "level").distinct().orderBy("category", "level").collect()
+    found = counts.category_counts(people, [], None, categories).orderBy("category", "level").collect()
     spec = [(cat, [(lv, col) for lv, col in levels]) for cat, _, levels in blocks]
     extras = [(r["category"], r["level"]) for r in found if (r["category"], r["level"]) not in declared]
     # Spark takes names that differ only by case for one, so later ones get a number.
@@ -206,7 +206,11 @@ def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
     # Every person has exactly one victim-sex level (null included), so the
     # people total is that block's sum and comes from the same aggregate.
     total = F.sum(F.when(F.col("category") == "victim_sex", F.col("n"))).alias("NViolencia")
-    per_school_year = counts.wide_counts(long, keys, spec, "n", leading=[total])
+
+    def count(rows: DataFrame, large: bool) -> DataFrame:
+        return counts.wide_counts(counts.category_counts(rows, keys, None, categories, name="n"), keys, spec, "n", leading=[total])
+
+    per_school_year = skew.each_part(people, "COD_AMIE", count)
     reg = linking.study_registry(registry).withColumn("amie", text.upper_code(F.col("amie")))
     on = (reg["amie"] == per_school_year["COD_AMIE"]) & (reg["anio_lectivo"] == per_school_year["school_year"])
     out = reg.join(per_school_year, on, "left").drop("COD_AMIE", "school_year")
