@@ -180,7 +180,7 @@ def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows of the study period with the people counts spread into
     one column per category level.
 
-    People are shuffled once, by school, and counted there, first in long form.
+    People are shuffled once, by school, and counted there in long form.
     Declared levels come first in the study's column order and any other level
     found in the data follows after all declared blocks (so declared positions
     never move), sorted.
@@ -208,9 +208,10 @@ def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
     total = F.sum(F.when(F.col("category") == "victim_sex", F.col("n"))).alias("NViolencia")
 
     def count(rows: DataFrame, large: bool) -> DataFrame:
-        return counts.wide_counts(counts.category_counts(rows, keys, None, categories, name="n"), keys, spec, "n", leading=[total])
+        return counts.category_counts(rows, keys, None, categories, name="n")
 
-    per_school_year = skew.each_part(people, "COD_AMIE", count)
+    long = write_table(skew.each_part(people, "COD_AMIE", count), "panel-counts")
+    per_school_year = counts.wide_counts(long, keys, spec, "n", leading=[total])
     reg = linking.study_registry(registry).withColumn("amie", text.upper_code(F.col("amie")))
     on = (reg["amie"] == per_school_year["COD_AMIE"]) & (reg["anio_lectivo"] == per_school_year["school_year"])
     out = reg.join(per_school_year, on, "left").drop("COD_AMIE", "school_year")
