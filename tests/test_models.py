@@ -245,3 +245,39 @@ def test_event_study_with_given_event_times_matches_dense_fit(spark, small_dir):
     assert [i for i, a in enumerate(es.fit.aliased) if not a] == kept
     assert [es.fit.estimate[i] for i in kept] == pytest.approx(list(est), rel=1e-6, abs=1e-10)
     assert [es.fit.std_error[i] for i in kept] == pytest.approx(list(se), rel=1e-6, abs=1e-10)
+
+
+def test_event_studies_of_the_same_rows_match_dummy_regressions(spark):
+    """Two timings in one call, on an unbalanced panel with repeated rows, against
+    regressions with one indicator per school."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for unit in range(40):
+        first = 2015 + unit % 4 if unit % 3 else None
+        for year in range(2013, 2020):
+            for _ in range(rng.integers(0, 3)):
+                rows.append((f"u{unit}", year, first, int(first is not None), float(rng.normal() + year % 5)))
+    frame = spark.createDataFrame(rows, "unit string, year int, first int, D int, rate double")
+    times = {p: F.col("year") - F.coalesce(F.col("first"), F.lit(p)) for p in (2015, 2017)}
+    fits = event_study.event_study_by(frame, None, outcome="rate", unit="unit", event_time=times, treated="D",
+                                      second_effect=times, compare_errors=True)
+    units = sorted({r[0] for r in rows})
+    y = np.array([r[4] for r in rows])
+    own = np.array([[r[0] == u for u in units] for r in rows], float)
+    for placebo, got in fits.items():
+        time = np.array([r[1] - (r[2] or placebo) for r in rows])
+        flag = np.array([r[3] for r in rows])
+        effects = [time == t for t in sorted(set(time))[1:]]
+        kept = [k for k, aliased in zip(got.ks, got.fit.aliased) if not aliased]
+        x = np.column_stack([own, *effects, *[(time == k) & (flag == 1) for k in kept]]).astype(float)
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        left = y - x @ beta
+        free = len(y) - np.linalg.matrix_rank(x)
+        inverse = np.linalg.pinv(x.T @ x)
+        robust = len(y) / free * inverse @ (x.T * left**2) @ x @ inverse
+        assert [e for e in got.fit.estimate if e is not None] == pytest.approx(beta[-len(kept):], abs=1e-8)
+        assert got.fit.rss == pytest.approx(left @ left) and got.fit.n == len(y) and got.fit.n_clusters == len(units)
+        assert (got.fit.resid_min, got.fit.resid_max) == pytest.approx((left.min(), left.max()))
+        for kind, matrix in (("classical", left @ left / free * inverse), ("robust", robust)):
+            errors = [v[0] for v in got.fit.compared_errors[kind] if v[0] is not None]
+            assert errors == pytest.approx(np.sqrt(np.diag(matrix))[-len(kept):], rel=1e-6)
