@@ -129,10 +129,16 @@ def people_by(labelled: DataFrame, *ways: Sequence[str]) -> DataFrame:
     return skew.each_part(labelled, "name_plain", steps)
 
 
+def people_plan(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
+    """The people of ``resolve_people`` as a plan, for jobs that read them once
+    or write only some of their columns."""
+    return people_by(labelled_rows(spark, data_dir), keys).drop("way")
+
+
 def resolve_people(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("name_plain",)) -> DataFrame:
     """One cleaned, linked, school-year-labelled row per person (see
     ``one_row_per_person`` for ``keys``), written as a table."""
-    return write_table(people_by(labelled_rows(spark, data_dir), keys).drop("way"), "people")
+    return write_table(people_plan(spark, data_dir, keys), "people")
 
 
 def people_per_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +171,9 @@ def panel_blocks():
     ]
 
 
+# What the panel blocks read of a person.
+PANEL_FIELDS = ("TXT_SEXO", "TXT_SEXO_INFRACTOR", "offence_code", "disability", "pregnancy", "GRUPO_INFRACTOR", "RELACION_INFRACTOR")
+
 EXTRA_PREFIX = {
     "victim_sex": "Victima_",
     "offender_sex": "Infractor_",
@@ -220,7 +229,8 @@ def build_wide_panel(people: DataFrame, registry: DataFrame) -> DataFrame:
 
 def school_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide school-by-year panel, written as a table for later steps."""
-    people = resolve_people(spark, data_dir)
+    counted = people_plan(spark, data_dir).select("COD_AMIE", "school_year", *PANEL_FIELDS)
+    people = write_table(counted, "people")
     return write_table(build_wide_panel(people, tables.school_years(spark, data_dir)), "panel")
 
 
