@@ -144,7 +144,7 @@ def resolve_people(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("n
 def people_per_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved people per school year (``COD_AMIE`` null) and per school and
     school year, from one grouping-sets aggregate."""
-    people = resolve_people(spark, data_dir)
+    people = people_plan(spark, data_dir)
     out = people.rollup("school_year", "COD_AMIE").agg(
         F.count(F.lit(1)).alias("n_people"), F.grouping_id().alias("__g")
     )

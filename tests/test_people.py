@@ -116,3 +116,17 @@ def test_timing_takes_one_window(spark):
     out = timing.treatment_timing(panel)
     assert sorted((r["year"] or 0, r["running"]) for r in out.collect()) == [(0, 1), (2017, 2), (2017, 2)]
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_only_what_is_read_again_of_people_is_written(spark, odd_dir, monkeypatch):
+    written = {}
+
+    def record(df, name):
+        written[name] = df.columns
+        return write_table(df, name)
+
+    monkeypatch.setattr(study, "write_table", record)
+    study.people_per_school_year(spark, odd_dir)
+    assert list(written) == ["labelled-pairs"]
+    study.school_year_panel(spark, odd_dir)
+    assert sorted(written["people"]) == sorted(["COD_AMIE", "school_year", *study.PANEL_FIELDS])
