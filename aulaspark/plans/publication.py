@@ -54,7 +54,7 @@ def safe_counts(people: DataFrame, least: int = LEAST_PEOPLE) -> DataFrame:
 
 def publishable_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victims per school year, area and sex, without small counts."""
-    return safe_counts(study.resolve_people(spark, data_dir))
+    return safe_counts(study.people_plan(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect, over views named like the input tables).
