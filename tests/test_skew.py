@@ -1,10 +1,14 @@
 """Salted joins give the plain join's rows when hot keys are salted."""
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from aulaspark.operators import skew
 from aulaspark.plans import linking, victims
+from aulaspark.sources import tables
 from tests.compare import assert_same_rows, duck
 
 
@@ -70,3 +74,13 @@ def test_jobs_with_salting_forced(spark, odd_dir, monkeypatch, job, sql):
     record("grid_join", 3)
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
     assert calls and max(calls) > 0
+
+
+def test_more_victims_are_counted_by_more_tasks(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(linking, "VICTIMS_PER_TASK", 100)
+    counted = linking.category_counts(spark, small_dir)
+    counted.explain()
+    tasks = math.ceil(tables.victim_rows(spark, small_dir).count() / 100)
+    assert tasks > 8
+    assert re.search(rf"hashpartitioning\(ID_VICTIMA#\d+L?, {tasks}\)", capsys.readouterr().out)
+    assert_same_rows(counted, duck(small_dir), linking.CATEGORY_COUNTS_SQL)
