@@ -259,9 +259,17 @@ def add_treatment_features(panel: DataFrame, unit: str = "amie", label: str = "a
     return df
 
 
-def treatment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study panel with its treatment features, written as a table."""
-    return write_table(add_treatment_features(school_year_panel(spark, data_dir)), "study-frame")
+# What the treatment features read of the panel.
+FEATURE_FIELDS = ("amie", "anio_lectivo", "NViolencia", "abandono", "no_promovidos", "total_estudiantes")
+
+
+def treatment_features(spark: SparkSession, data_dir: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The study panel with its treatment features, written as a table.
+
+    The panel is written whole first; with ``fields`` only these of its columns
+    are carried along with the features (they must hold ``FEATURE_FIELDS``)."""
+    panel = school_year_panel(spark, data_dir)
+    return write_table(add_treatment_features(panel if fields is None else panel.select(*fields)), "study-frame")
 
 
 REPORT = T.StructType(
@@ -278,7 +286,7 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's results in one long table: dropout summary by treatment,
     school count, the OLS of dropouts on treatment and year effects, and the
     event study of the dropout rate with school-clustered errors."""
-    frame = treatment_features(spark, data_dir)
+    frame = treatment_features(spark, data_dir, FEATURE_FIELDS)
     rows = []
     for r in describe.group_summary(frame.filter(F.col("year").isNotNull()), "D", "abandono", "amie").collect():
         for stat in ("n_rows", "n_missing", "mean_y", "sd_y", "n_units"):

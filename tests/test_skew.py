@@ -46,6 +46,17 @@ def test_both_sides_of_a_large_key_are_cut(spark, monkeypatch):
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
 
 
+def test_large_pairs_are_told_from_keys_of_the_same_bucket(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    # Made-up rows: all keys share one bucket, and only "hot" makes more than 1,000 pairs.
+    monkeypatch.setattr(skew, "PAIR_BUCKETS", 1)
+    left = spark.createDataFrame([("hot",)] * 60 + [("cold",)] * 40 + [(None,)] * 90, "k string")
+    right = spark.createDataFrame([("hot",)] * 30 + [("cold",)] * 20 + [(None,)] * 90, "k string")
+    assert skew.hot_pairs(left, right, "k").keys() == {"hot"}
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10_000)
+    assert skew.hot_pairs(left, right, "k") == {}
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [

@@ -113,6 +113,14 @@ def test_study_report_ols_matches_numpy(spark, small_dir):
     assert sections == {"dropouts_by_treatment", "schools", "ols_period_effects", "event_study"}
 
 
+def test_study_report_carries_only_what_its_features_read(spark, small_dir, monkeypatch):
+    read = []
+    add = study.add_treatment_features
+    monkeypatch.setattr(study, "add_treatment_features", lambda panel: read.append(panel.columns) or add(panel))
+    study.study_report(spark, small_dir)
+    assert read == [["amie", "anio_lectivo", "NViolencia", "abandono", "no_promovidos", "total_estudiantes"]]
+
+
 def test_treatment_features_match_pandas(spark, odd_dir):
     """Each timing and rate column recomputed in pandas from the row's own
     panel fields and its school's rows."""
